@@ -30,11 +30,11 @@ def normalise_phone(c) -> Column:
 
     Steps: drop every '+86', keep only digits, drop one leading '62', drop all
     leading zeros, then prefix '62' unless the rest already starts with it.
+    Written as one chain so the expression is evaluated once per row.
     """
-    digits = F.regexp_replace(F.regexp_replace(col(c), r"\+86", ""), r"[^0-9]", "")
-    body = F.regexp_replace(F.regexp_replace(digits, r"^62", ""), r"^0+", "")
-    prefixed = F.when(body.startswith("62"), body).otherwise(F.concat(F.lit("62"), body))
-    return F.when(digits == "", F.lit(None).cast("string")).otherwise(prefixed)
+    digits = F.nullif(F.regexp_replace(F.regexp_replace(col(c), r"\+86", ""), r"[^0-9]", ""), F.lit(""))
+    body = F.regexp_replace(digits, r"^(?:62)?0*", "")
+    return F.regexp_replace(body, r"^(?!62)", "62")
 
 
 # ---------------------------------------------------------------- money
@@ -166,7 +166,8 @@ _CSV_SPLIT = r'(?s)^((?:[^",]++|"[^"]*+")*+),(.*)$'
 
 
 def strip_bom(c) -> Column:
-    return F.regexp_replace(col(c), "^﻿", "")
+    """Remove a leading byte-order mark (U+FEFF)."""
+    return F.regexp_replace(col(c), "^\\x{FEFF}", "")
 
 
 def unquote(c) -> Column:

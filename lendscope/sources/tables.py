@@ -49,3 +49,20 @@ class Tables:
         if name not in SEARCHABLE_TABLES:
             raise ValueError(f"table not searchable: {name}")
         return read_table(self.spark, self.source_dir, name)
+
+
+def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """Read one table as a stream of its parquet files.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    a single file is streamed from its parent folder with a file-name filter.
+    """
+    import os
+    path = table_path(source_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

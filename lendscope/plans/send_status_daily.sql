@@ -1,9 +1,9 @@
 -- Per day and operator: messages sent, accepted (code 0), failed (other code), no usable reply.
-WITH r AS (
-    SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, op_id,
-           CASE WHEN statu IS NOT NULL AND json_valid(statu) AND json_type(statu) = 'OBJECT'
-                THEN json_extract_string(statu, '$.code') END AS code
+WITH r0 AS (
+    SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, op_id, CASE WHEN json_valid(statu) THEN statu END AS js
     FROM sendmessage_log
+), r AS (
+    SELECT day, op_id, CASE WHEN json_type(js) = 'OBJECT' THEN json_extract_string(js, '$.code') END AS code FROM r0
 )
 SELECT day, op_id, CAST(count(*) AS BIGINT) AS sent,
        CAST(count(*) FILTER (WHERE code = '0') AS BIGINT) AS accepted,

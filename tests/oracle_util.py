@@ -61,5 +61,17 @@ def assert_same(df, con, sql: str, float_tol: float = 1e-9):
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, float):
                 assert abs(a - b) <= float_tol * max(1.0, abs(b)), (g, w)
+            elif a != b and _as_time(a) is not None and _as_time(b) is not None:
+                # times derived from floating-point fits may differ by rounding only
+                assert abs((_as_time(a) - _as_time(b)).total_seconds()) <= 0.001, (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def _as_time(v):
+    if not isinstance(v, str):
+        return None
+    try:
+        return dt.datetime.fromisoformat(v)
+    except ValueError:
+        return None

@@ -30,12 +30,26 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
               .select("_r.*"))
 
 
+def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:
+    """Per key, the row with the greatest ``version``, when rows tying on (key, version) are copies.
+
+    Each column is taken with its own ``max_by(column, version)``.  Because
+    tying rows are identical, all columns come from the same version; and with
+    fixed-width columns every buffer is fixed-width, so Spark plans a hash
+    aggregate with map-side partial aggregation (no sort, and a hot key is
+    reduced inside each task before the shuffle).
+    """
+    others = [c for c in df.columns if c not in (key, version)]
+    aggs = [F.max(version).alias(version)] + [F.max_by(c, version).alias(c) for c in others]
+    return df.groupBy(key).agg(*aggs).select(*df.columns)
+
+
 def current_state(bill_sub: DataFrame) -> DataFrame:
     """Instalments in current state: per id the version with the latest updated_at.
 
     Versions equal in (id, updated_at) are exact copies, so any of them is the state.
     """
-    return latest_per_key(bill_sub, ["id"], ["updated_at"])
+    return latest_version(bill_sub, "id", "updated_at")
 
 
 def as_date(d) -> dt.date:

@@ -2,9 +2,9 @@
 and 15 due days that are overdue, by principal and by count.
 
 Plan: one scan of the instalments in current state, a pre-aggregate per
-(segment, due day), then range windows over those few daily rows — the
-windows never see raw fact rows, so their per-segment partitions stay tiny at
-any data size.
+due day, then range windows over those daily rows — the windows never see
+raw fact rows, so their partitions hold one row per calendar day at any data
+size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import due_day, percent_1dp
-from lendscope.operators.core import as_date, current_state, with_segments
+from lendscope.operators.core import as_date, current_state
 from lendscope.operators.stores import read_stored, replace_partitions
 from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
@@ -51,16 +51,6 @@ def due_rows(bill_sub: DataFrame, overdue=overdue_by_days) -> DataFrame:
     )
 
 
-def daily_totals(rows: DataFrame, segment: str) -> DataFrame:
-    """Per (segment, day): principal and count, all and overdue."""
-    return rows.groupBy(segment, "day").agg(
-        F.sum("principal").alias("p_all"),
-        F.sum(F.when(F.col("is_overdue"), F.col("principal")).otherwise(F.lit(0))).alias("p_over"),
-        F.count(F.lit(1)).alias("n_all"),
-        F.count_if(F.col("is_overdue")).alias("n_over"),
-    )
-
-
 def _ratios(sums: dict) -> list:
     """The six ratio columns, in output order, from trailing sums keyed (measure, n)."""
     out = []
@@ -71,19 +61,37 @@ def _ratios(sums: dict) -> list:
 
 
 def ratios_by_day(rows: DataFrame) -> DataFrame:
-    """Six trailing-window ratios per product and every day of the due-day span."""
-    daily = daily_totals(rows, "app_name")
-    span = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    spine = with_segments(days, "app_name", PRODUCTS)
-    filled = spine.join(daily, ["app_name", "day"], "left").na.fill(0, ["p_all", "p_over", "n_all", "n_over"])
+    """Six trailing-window ratios per product and every day of the due-day span.
+
+    One pass over the facts: the instalments are reduced to one row per due
+    day with both products' measures side by side; calendar gaps are filled
+    by exploding each day up to the next day with data (``lead`` over the day
+    rows); the products are then unstacked and the trailing sums are range
+    windows over those day rows.
+    """
+    measures = ("p_all", "p_over", "n_all", "n_over")
+    values = {"p_all": F.col("principal"), "p_over": F.when(F.col("is_overdue"), F.col("principal")),
+              "n_all": F.lit(1), "n_over": F.when(F.col("is_overdue"), F.lit(1))}
+    per_day = rows.groupBy("day").agg(*[
+        F.coalesce(F.sum(F.when(F.col("app_name") == p, values[m])), F.lit(0)).alias(f"{p}_{m}")
+        for p in PRODUCTS for m in measures])
+    following = F.lead("day").over(Window.orderBy("day"))
+    gap_end = F.coalesce(F.date_sub(following, 1), F.col("day"))
+    filled = (per_day.withColumn("_to", gap_end)
+                     .withColumn("_d", F.explode(F.sequence("day", "_to")))
+                     .select(F.col("_d").alias("day"), *[
+                         F.when(F.col("_d") == F.col("day"), F.col(f"{p}_{m}")).otherwise(F.lit(0)).alias(f"{p}_{m}")
+                         for p in PRODUCTS for m in measures]))
+    stacked = filled.select("day", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("app_name"), *[F.col(f"{p}_{m}").alias(m) for m in measures]) for p in PRODUCTS
+    ])).alias("_p")).select("_p.app_name", "day", *[F.col(f"_p.{m}").alias(m) for m in measures])
     ordinal = F.unix_date("day")
     sums = {}
     for n, _ in WINDOWS:
         w = Window.partitionBy("app_name").orderBy(ordinal).rangeBetween(-(n - 1), 0)
-        for m in ("p_all", "p_over", "n_all", "n_over"):
+        for m in measures:
             sums[(m, n)] = F.sum(m).over(w)
-    return filled.select("app_name", "day", *_ratios(sums))
+    return stacked.select("app_name", "day", *_ratios(sums))
 
 
 def dpd_ratios(bill_sub: DataFrame) -> DataFrame:

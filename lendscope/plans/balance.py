@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import floor_time, ratio_half_up, utc_day
@@ -82,12 +82,14 @@ def day_balances(balance_reading: DataFrame) -> DataFrame:
 def balance_runway_alert(balance_reading: DataFrame) -> DataFrame:
     """Accounts whose day-over-day burn would exhaust the balance within ten days.
 
-    The previous day is matched by an equi-join on (account, day - 1), so a
-    gap in the readings never pairs non-adjacent days.
+    ``lag`` runs over one row per (account, day), and a pair counts only when
+    the previous row is the previous calendar day, so gaps never alert.
     """
     days = day_balances(balance_reading).select("account_id", "supplier", "day", "balance")
-    prev = days.select("account_id", F.date_add("day", 1).alias("day"), F.col("balance").alias("prev_balance"))
-    pairs = days.join(prev, ["account_id", "day"], "inner")
+    w = Window.partitionBy("account_id").orderBy("day")
+    pairs = (days.withColumn("_prev_day", F.lag("day").over(w))
+                 .withColumn("prev_balance", F.lag("balance").over(w))
+                 .where(F.col("_prev_day") == F.date_sub("day", 1)))
     burn = (F.col("prev_balance") - F.col("balance")).cast("decimal(18,6)")
     return (pairs.withColumn("burn", burn)
                  .where(F.col("burn") * 10 > F.col("balance"))
@@ -123,7 +125,7 @@ def balance_depletion_forecast(balance_reading: DataFrame) -> DataFrame:
                         .where(F.col("themoment") >= F.col("last_moment") - F.expr("INTERVAL 24 HOURS")))
     t = F.unix_micros("themoment").cast("double") / F.lit(86_400_000_000.0)
     fit = recent.withColumn("t", t).withColumn("b", F.col("balance").cast("double")).groupBy("account_id").agg(
-        F.first("supplier").alias("supplier"),
+        F.max_by("supplier", "themoment").alias("supplier"),
         F.max("last_moment").alias("last_moment"),
         F.max_by("b", "themoment").alias("last_balance"),
         F.count(F.lit(1)).alias("points"),

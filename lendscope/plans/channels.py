@@ -39,36 +39,45 @@ def _on_time() -> F.Column:
     return F.coalesce(F.col("finished_at") <= F.col("due_at"), F.lit(False))
 
 
-def scorecard(accounts: DataFrame, user_channel: DataFrame, user_identity: DataFrame,
-              applications: DataFrame, instalments: DataFrame) -> DataFrame:
-    """Scorecard measures per channel.
-
-    ``accounts`` are the counted accounts (user_id, channel);
-    ``user_channel`` maps every account to its channel for facts.
+def scorecard(user_account: DataFrame, user_identity: DataFrame, applications: DataFrame,
+              instalments: DataFrame, counted: F.Column | None = None) -> DataFrame:
+    """Scorecard measures per channel from one per-user fact table and one join.
+
+    Identity records, applications and on-time instalments are tagged,
+    unioned and summed per user (partial aggregation, so a user with very
+    many rows is one row before the join); the per-user sums are joined once
+    to the accounts and summed per channel.  ``counted`` marks the accounts
+    that count as registrations (all when None); facts are pre-filtered by
+    the caller.
     """
-    ident = user_identity.select("user_id").distinct().withColumn("_auth", F.lit(True))
-    reg = (accounts.join(ident, "user_id", "left").groupBy("channel")
-           .agg(F.count(F.lit(1)).alias("regesit"), F.count("_auth").alias("is_auth")))
-    app_user = applications.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("ap_num"),
-        F.count_if(F.col("status").isin(*APPROVED_STATUSES)).alias("ap_success"),
-        F.count_if(F.coalesce(F.col("is_human"), F.lit(False))).alias("human_check"),
-        F.count_if(F.col("status") == BAD_LOAN_STATUS).alias("badloan"))
-    app_ch = (app_user.join(user_channel, "user_id").groupBy("channel")
-              .agg(*[F.sum(c).alias(c) for c in ("ap_num", "ap_success", "human_check", "badloan")]))
+    zero = F.lit(0)
     stage = F.coalesce(F.col("stage_num"), F.lit(1))
-    inst_user = (instalments.where(_on_time()).groupBy("user_id")
-                 .agg(*[F.count_if(stage == s).alias(f"stage_num{s}") for s in STAGES]))
-    inst_ch = (inst_user.join(user_channel, "user_id").groupBy("channel")
-               .agg(*[F.sum(f"stage_num{s}").alias(f"stage_num{s}") for s in STAGES]))
-    out = reg.join(app_ch, "channel", "left").join(inst_ch, "channel", "left")
-    filled = out.select("channel", "regesit", "is_auth",
-                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                          for c in ("ap_num", "ap_success", "human_check", "badloan",
-                                    "stage_num1", "stage_num2", "stage_num3", "stage_num4")])
-    filled = filled.withColumn("computer_check", F.col("ap_success") - F.col("human_check"))
-    return filled.select("channel", "regesit", *SCORE_MEASURES,
-                         *[percent_2dp_double(F.col(m), F.col("regesit")).alias(f"{m}_pct") for m in SCORE_MEASURES])
+    cols = ["has_identity", "ap_num", "ap_success", "human_check", "badloan"] + [f"stage_num{s}" for s in STAGES]
+
+    def tagged(df: DataFrame, values: dict) -> DataFrame:
+        return df.select("user_id", *[values.get(c, zero).cast("long").alias(c) for c in cols])
+
+    facts = (tagged(user_identity, {"has_identity": F.lit(1)})
+             .unionByName(tagged(applications, {
+                 "ap_num": F.lit(1),
+                 "ap_success": F.col("status").isin(*APPROVED_STATUSES).cast("int"),
+                 "human_check": F.coalesce(F.col("is_human"), F.lit(False)).cast("int"),
+                 "badloan": (F.col("status") == BAD_LOAN_STATUS).cast("int")}))
+             .unionByName(tagged(instalments.where(_on_time()),
+                                 {f"stage_num{s}": (stage == s).cast("int") for s in STAGES})))
+    per_user = facts.groupBy("user_id").agg(
+        F.max("has_identity").alias("has_identity"), *[F.sum(c).alias(c) for c in cols[1:]])
+    accounts = user_account.select(F.col("id").alias("user_id"), clean_label("channel").alias("channel"),
+                                   (counted if counted is not None else F.lit(True)).alias("_counted"))
+    joined = accounts.join(per_user, "user_id", "left")
+    out = joined.groupBy("channel").agg(
+        F.count_if("_counted").alias("regesit"),
+        F.count_if(F.col("_counted") & (F.col("has_identity") == 1)).alias("is_auth"),
+        *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in cols[1:]])
+    out = (out.where(F.col("regesit") > 0)
+              .withColumn("computer_check", F.col("ap_success") - F.col("human_check")))
+    return out.select("channel", "regesit", *SCORE_MEASURES,
+                      *[percent_2dp_double(F.col(m), F.col("regesit")).alias(f"{m}_pct") for m in SCORE_MEASURES])
 
 
 def _user_channel(user_account: DataFrame) -> DataFrame:
@@ -82,21 +91,18 @@ def _instalments(bill_sub: DataFrame) -> DataFrame:
 
 def channel_scorecard(user_account: DataFrame, user_identity: DataFrame, application: DataFrame,
                       bill_sub: DataFrame) -> DataFrame:
-    uc = _user_channel(user_account)
     apps = application.select("user_id", "status", "is_human")
-    return scorecard(uc, uc, user_identity, apps, _instalments(bill_sub)).orderBy("channel")
+    return scorecard(user_account, user_identity.select("user_id"), apps, _instalments(bill_sub)).orderBy("channel")
 
 
 def channel_scorecard_range(user_account: DataFrame, user_identity: DataFrame, application: DataFrame,
                             bill_sub: DataFrame, start="2024-04-01 00:00:00", end="2024-06-30 23:59:59",
                             channel: str | None = None, page_no: int = 1) -> DataFrame:
     """Scorecard with each fact filtered by its own creation time in [start, end] before counting."""
-    uc = _user_channel(user_account)
-    accounts = (user_account.where(_between("created_at", start, end))
-                .select(F.col("id").alias("user_id"), clean_label("channel").alias("channel")))
     apps = application.where(_between("created_at", start, end)).select("user_id", "status", "is_human")
     inst = _instalments(bill_sub).where(_between("created_at", start, end))
-    out = scorecard(accounts, uc, user_identity, apps, inst)
+    out = scorecard(user_account, user_identity.select("user_id"), apps, inst,
+                    counted=_between("created_at", start, end))
     if channel:
         out = out.where(F.col("channel") == F.lower(F.trim(F.lit(channel))))
     return page(out, [F.col("channel").asc()], page_no, CHANNEL_PAGE_SIZE)

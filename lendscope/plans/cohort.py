@@ -86,24 +86,44 @@ def due_cohort_by_app(bill_sub: DataFrame, bill: DataFrame, user_identity: DataF
 
 def collections_recovery(bill_sub: DataFrame, bill: DataFrame, spark: SparkSession,
                          month="2024-06-01") -> DataFrame:
-    """Money recovered per settlement day from overdue instalments, against the cohort's unpaid amount."""
+    """Money recovered per settlement day from overdue instalments, against the cohort's unpaid amount.
+
+    One scan and one join feed both sides: every flagged instalment becomes
+    up to two events, one on its due day (cohort) and one on its settlement
+    day (recovery), and a single aggregation per (day, flag) computes both.
+    """
     start = as_date(month)
     end = next_month(start)
     cur = current_state(bill_sub.select(*_COHORT_COLUMNS))
-    recovered = (_with_flag(cur.where((F.col("overdue_days") > 0) & _in_range("finished_at", start, end)), bill)
-                 .groupBy(utc_day("finished_at").alias("day"), "is_first_success_loan")
-                 .agg(F.count(F.lit(1)).alias("bomber_num"),
-                      F.sum(trunc_scaled(paid_total())).alias("bomber_repay_amount")))
-    cohort = due_cohort(bill_sub, bill, spark, month).select("day", "is_first_success_loan",
-                                                             "overdue_count", "due_amount")
-    out = cohort.join(recovered, ["day", "is_first_success_loan"], "left")
-    bomber_amount = F.coalesce("bomber_repay_amount", F.lit(0)).cast("bigint")
+    due_in = _in_range("due_at", start, end)
+    recovered = (F.col("overdue_days") > 0) & _in_range("finished_at", start, end)
+    rows = _with_flag(cur.where(due_in | recovered), bill)
+    events = rows.select("*", F.explode(F.array(
+        F.struct(F.lit("due").alias("kind"), utc_day("due_at").alias("day"), due_in.alias("keep")),
+        F.struct(F.lit("recovered").alias("kind"), utc_day("finished_at").alias("day"), recovered.alias("keep"))
+    )).alias("_e")).where("_e.keep").select("*", F.col("_e.kind").alias("kind"), F.col("_e.day").alias("day"))
+    is_due, is_rec = F.col("kind") == "due", F.col("kind") == "recovered"
+    on_time = F.coalesce(F.col("finished_at") <= F.col("due_at"), F.lit(False))
+    keys = ["day", "is_first_success_loan"]
+    agg = events.groupBy(*keys).agg(
+        F.count_if(is_due).alias("bills_due"),
+        F.count_if(is_due & on_time).alias("on_time_count"),
+        F.sum(F.when(is_due, total_due()).otherwise(F.lit(0))).alias("_s1"),
+        F.sum(F.when(is_due & on_time, paid_total()).otherwise(F.lit(0))).alias("_s2"),
+        F.count_if(is_rec).alias("bomber_num"),
+        F.sum(F.when(is_rec, trunc_scaled(paid_total())).otherwise(F.lit(0))).alias("bomber_repay_amount"))
+    spine = with_segments(day_range(spark, start, end), "is_first_success_loan", FLAGS)
+    out = spine.join(agg, keys, "left")
+    z = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
+         ("bills_due", "on_time_count", "bomber_num", "bomber_repay_amount")}
+    all_amount = F.coalesce(trunc_scaled("_s1"), F.lit(0))
+    repay_amount = F.coalesce(trunc_scaled("_s2"), F.lit(0))
+    due_amount = (all_amount - repay_amount).cast("bigint")
     return out.select(
-        "day", "is_first_success_loan", "overdue_count", "due_amount",
-        F.coalesce("bomber_num", F.lit(0)).cast("bigint").alias("bomber_num"),
-        bomber_amount.alias("bomber_repay_amount"),
-        ratio_half_up(bomber_amount, F.col("due_amount"), 1, 3).cast("double").alias("comeback_money_rate"),
-    ).orderBy("day", "is_first_success_loan")
+        *keys, (z["bills_due"] - z["on_time_count"]).alias("overdue_count"), due_amount.alias("due_amount"),
+        z["bomber_num"].alias("bomber_num"), z["bomber_repay_amount"].alias("bomber_repay_amount"),
+        ratio_half_up(z["bomber_repay_amount"], due_amount, 1, 3).cast("double").alias("comeback_money_rate"),
+    ).orderBy(*keys)
 
 
 # ------------------------------------------------------------------ runners

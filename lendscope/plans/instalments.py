@@ -144,33 +144,39 @@ def run_amount_due_accrued(spark: SparkSession, source_dir: str, as_of="2024-07-
 def vintage_repayment_curve(bill_sub: DataFrame, last_month="2024-06-01") -> DataFrame:
     """Share of each payout month's principal settled by the end of each later month.
 
-    One pass: every instalment adds its principal to its vintage and its paid
-    principal to the month it was settled in; a running sum per vintage over
-    the (vintage, month) rows gives the curve.  The per-vintage windows see
-    only month rows, never instalments.
+    One aggregation per (vintage, settlement month) gives the principal and
+    the paid principal; a second per vintage gathers its few month rows (at
+    most one per calendar month), from which every point of the curve is a
+    running sum.  No step ever holds instalments of one vintage together.
     """
     last = as_date(last_month)
     cur = current_state(bill_sub.select("id", "updated_at", "created_at", "principal",
                                         "principal_paid", "finished_at"))
-    rows = cur.select(month_start("created_at").alias("vintage"), "principal", "principal_paid",
-                      month_start("finished_at").alias("settled_month"))
-    totals = rows.groupBy("vintage").agg(F.sum("principal").alias("principal_total"))
-    settled_k = F.months_between(F.col("settled_month"), F.col("vintage")).cast("int")
-    settled = (rows.where(F.col("settled_month").isNotNull())
-                   .select("vintage", F.greatest(settled_k, F.lit(0)).alias("months_since"), "principal_paid")
-                   .groupBy("vintage", "months_since").agg(F.sum("principal_paid").alias("paid")))
+    vintage = month_start("created_at")
+    # months from the vintage to the settlement month (0 if settled earlier); null while unsettled
+    settled_k = F.when(F.col("finished_at").isNotNull(),
+                       F.greatest(F.months_between(month_start("finished_at"), vintage).cast("int"), F.lit(0)))
+    per_month = (cur.select(vintage.alias("vintage"), "principal", "principal_paid", settled_k.alias("k"))
+                    .groupBy("vintage", "k")
+                    .agg(F.sum("principal").alias("principal"),
+                         F.sum(F.when(F.col("k").isNotNull(), F.col("principal_paid"))).alias("paid")))
+    per_vintage = per_month.groupBy("vintage").agg(
+        F.sum("principal").alias("principal_total"),
+        F.collect_list(F.struct("k", "paid")).alias("_paid"))
     horizon = F.months_between(F.lit(last), F.col("vintage")).cast("int")
-    spine = totals.where(horizon >= 0).select("vintage", "principal_total",
-                          F.explode(F.sequence(F.lit(0), horizon)).alias("months_since"))
-    w = Window.partitionBy("vintage").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
-    curve = (spine.join(settled, ["vintage", "months_since"], "left")
-                  .withColumn("principal_repaid",
-                              F.sum(F.coalesce(F.col("paid"), F.lit(0))).over(w).cast("decimal(38,2)")))
+    points = (per_vintage.where(horizon >= 0)
+              .select("vintage", "principal_total", "_paid",
+                      F.explode(F.sequence(F.lit(0), horizon)).alias("months_since")))
+    repaid = F.aggregate(
+        F.filter("_paid", lambda e: e["k"].isNotNull() & (e["k"] <= F.col("months_since"))),
+        F.lit(0).cast("decimal(38,2)"),
+        lambda acc, e: acc + F.coalesce(e["paid"], F.lit(0)))
     share = F.when(F.col("principal_total") == 0, F.lit(0.0)).otherwise(
         F.col("principal_repaid").cast("double") / F.col("principal_total").cast("double"))
-    return curve.select("vintage", F.col("months_since").cast("int"),
-                        F.col("principal_total").cast("decimal(38,2)"), "principal_repaid",
-                        share.alias("repaid_share"))
+    return (points.withColumn("principal_repaid", repaid.cast("decimal(38,2)"))
+                  .select("vintage", F.col("months_since").cast("int"),
+                          F.col("principal_total").cast("decimal(38,2)"), "principal_repaid",
+                          share.alias("repaid_share")))
 
 
 def principal_quantiles(bill_sub: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -123,27 +123,30 @@ def inbound_replies(landed_line: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ recipient uploads
 
-def recipient_lines(landed_line: DataFrame) -> DataFrame:
-    """Data lines of uploaded recipient files, parsed into phone and content.
-
-    Adds ``reason``: the first validation rule the line breaks, or null.
-    """
-    data = landed_line.where((F.col("file_kind") == "recipients") & (F.col("line_no") > 1))
+def with_recipient_checks(lines: DataFrame) -> DataFrame:
+    """Adds phone_raw, content, normalised phone and ``reason`` (first broken rule, or null)
+    to lines read as recipient-file data lines."""
     text = strip_bom("line")
     has, first, rest = split_first_field(text)
-    rows = data.select("line_id", "file_name", "line_no", "line", has.alias("_has"),
-                       F.when(has, unquote(first)).otherwise(text).alias("phone_raw"),
-                       F.when(has, unquote(rest)).alias("content"))
+    rows = lines.select("*", has.alias("_has"),
+                        F.when(has, unquote(first)).otherwise(text).alias("phone_raw"),
+                        F.when(has, unquote(rest)).alias("content"))
     rows = rows.withColumn("phone", normalise_phone("phone_raw"))
-    phone = F.col("phone")
-    digits = F.length(phone)
+    digits = F.length("phone")
     reason = (F.when(~F.col("_has"), F.lit("no_separator"))
                .when(F.char_length("phone_raw") > MAX_RAW_PHONE, F.lit("phone_too_long"))
                .when(F.char_length("content") > MAX_CONTENT, F.lit("content_too_long"))
                .when(F.col("content") == "", F.lit("empty_content"))
-               .when(phone.isNull() | (digits < PHONE_DIGITS[0]) | (digits > PHONE_DIGITS[1]), F.lit("bad_phone")))
-    return rows.select("line_id", "file_name", "line_no", "line", "phone_raw", "content",
-                       "phone", reason.alias("reason"))
+               .when(F.col("phone").isNull() | (digits < PHONE_DIGITS[0]) | (digits > PHONE_DIGITS[1]),
+                     F.lit("bad_phone")))
+    return rows.withColumn("reason", reason).drop("_has")
+
+
+def recipient_lines(landed_line: DataFrame) -> DataFrame:
+    """Data lines of uploaded recipient files, parsed into phone and content, with ``reason``."""
+    data = landed_line.where((F.col("file_kind") == "recipients") & (F.col("line_no") > 1))
+    return with_recipient_checks(data.select("line_id", "file_name", "line_no", "line")).select(
+        "line_id", "file_name", "line_no", "line", "phone_raw", "content", "phone", "reason")
 
 
 def upload_preview(landed_line: DataFrame) -> DataFrame:
@@ -176,9 +179,8 @@ def prepare_recipients(landed_line: DataFrame, prepared_path: str, rejected_path
 # ------------------------------------------------------------ validation
 
 def landed_line_validation(landed_line: DataFrame) -> DataFrame:
-    """Every landed line that cannot be used, with the reason (by file kind)."""
+    """Every landed line that cannot be used, with the reason (by file kind), in one scan."""
     kind = F.col("file_kind")
-    json_kind = kind.isin("delivery_report", "inbound")
     is_obj = _json_object(F.col("line"))
     code = F.from_json("line", StructType([StructField("code", StringType())])).getField("code")
     result_size = F.size(F.from_json("line", StructType([
@@ -186,10 +188,10 @@ def landed_line_validation(landed_line: DataFrame) -> DataFrame:
     json_reason = (F.when(~is_obj, F.lit("bad_json"))
                     .when(code.isNull() | (code != "0"), F.lit("error_code"))
                     .when(result_size.isNull() | (result_size <= 0), F.lit("empty_result")))
-    recipients = recipient_lines(landed_line).select("line_id", F.col("reason").alias("_rr"))
-    rows = landed_line.join(recipients, "line_id", "left")
-    reason = (F.when(json_kind, json_reason)
-               .when(kind == "recipients", F.when(F.col("line_no") == 1, F.lit(None)).otherwise(F.col("_rr")))
+    rows = with_recipient_checks(landed_line.select("line_id", "file_name", "file_kind", "line_no", "line"))
+    reason = (F.when(kind.isin("delivery_report", "inbound"), json_reason)
+               .when(kind == "recipients",
+                     F.when(F.col("line_no") == 1, F.lit(None).cast("string")).otherwise(F.col("reason")))
                .otherwise(F.lit("unknown_kind")))
     return (rows.select("line_id", "file_name", "file_kind", "line_no", reason.cast("string").alias("reason"))
                 .where(F.col("reason").isNotNull()))

@@ -49,9 +49,9 @@ def message_search(log: DataFrame, phone=None, start="2024-06-01", end="2024-07-
     """One page of matching messages, newest first, with the total count and page count."""
     matches = log_filter(log, phone, start, end, text).select(
         "id", "phone_number", "content", "statu", "op_id", "created_at")
-    total = total_rows(matches)
     rows = page(matches, [F.col("created_at").desc(), F.col("id").desc()], page_no, size)
-    return rows.select("*", total.alias("total_count"), total_pages(total, size).alias("total_page"))
+    counted = rows.withColumn("total_count", total_rows(matches))
+    return counted.withColumn("total_page", total_pages(F.col("total_count"), size))
 
 
 def message_page_info(log: DataFrame, phone=None, start="2024-06-01", end="2024-07-01", text="jatuh tempo",
@@ -133,43 +133,44 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
                         bill: DataFrame) -> DataFrame:
     """Messaged account holders who applied for or received a loan within 7 days of a message.
 
-    Messages are first reduced to (operator, day, phone) with the first and
-    last send time, so a number messaged very often (the seed number) is one
-    row per operator and day before any join.  For one such group the union
-    of the windows (t, t + 7 days] is (first, last + 7 days]; it touches at
-    most 8 calendar days, so the range condition becomes an equi-join on
-    (account, day) with a fan-out of at most 8 per group.
+    Messages are first reduced to (operator, day, phone) with their count and
+    first and last send time, so a number messaged very often (the seed
+    number) is one row per operator and day before any join.  For one such
+    group the union of the windows (t, t + 7 days] is (first, last + 7 days];
+    it touches at most 8 calendar days, so the range condition becomes an
+    equi-join on (account, day) with a fan-out of at most 8 per group.
+    Applications and loans are reduced to one row per (user, kind, day) and
+    joined together in that single equi-join.
     """
-    msgs = log.select("op_id", utc_day("created_at").alias("day"), "created_at",
-                      normalise_phone("phone_number").alias("phone"))
-    counts = msgs.groupBy("op_id", "day").agg(F.count(F.lit(1)).alias("messages"))
-    groups = (msgs.where(F.col("phone").isNotNull())
-                  .groupBy("op_id", "day", "phone")
-                  .agg(F.min("created_at").alias("t_first"), F.max("created_at").alias("t_last")))
+    per_phone = (log.select("op_id", utc_day("created_at").alias("day"), "created_at",
+                            normalise_phone("phone_number").alias("phone"))
+                    .groupBy("op_id", "day", "phone")
+                    .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("t_first"),
+                         F.max("created_at").alias("t_last")))
+    counts = per_phone.groupBy("op_id", "day").agg(F.sum("n").alias("messages"))
     accounts = user_account.select(F.col("id").alias("user_id"), normalise_phone("mobile_no").alias("phone"))
-    reached = (groups.join(accounts, "phone", "inner")
-                     .groupBy("op_id", "day", "user_id")
-                     .agg(F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last")))
-
-    def converted(facts: DataFrame, name: str) -> DataFrame:
-        per_day = (facts.select("user_id", "created_at")
-                        .groupBy("user_id", utc_day("created_at").alias("fact_day"))
-                        .agg(F.min("created_at").alias("f_first"), F.max("created_at").alias("f_last")))
-        cand = reached.withColumn("fact_day", F.explode(F.sequence(
-            F.col("day"), F.date_add("day", CONVERSION_DAYS))))
-        j = cand.join(per_day, ["user_id", "fact_day"], "inner")
-        inner_day = (F.col("fact_day") > F.col("day")) & (F.col("fact_day") < F.date_add("day", CONVERSION_DAYS))
-        ok = F.when(F.col("fact_day") == F.col("day"), F.col("f_last") > F.col("t_first")) \
-              .when(inner_day, F.lit(True)) \
-              .otherwise(F.col("f_first") <= F.col("t_last") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS"))
-        return (j.where(ok).select("op_id", "day", "user_id").distinct()
-                 .groupBy("op_id", "day").agg(F.count(F.lit(1)).alias(name)))
-
+    reached = (per_phone.where(F.col("phone").isNotNull())
+                        .join(accounts.where(F.col("phone").isNotNull()), "phone", "inner")
+                        .groupBy("op_id", "day", "user_id")
+                        .agg(F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last")))
+    facts = (application.select("user_id", "created_at", F.lit("applied").alias("kind"))
+             .unionByName(bill.select("user_id", "created_at", F.lit("funded").alias("kind")))
+             .groupBy("user_id", "kind", utc_day("created_at").alias("fact_day"))
+             .agg(F.min("created_at").alias("f_first"), F.max("created_at").alias("f_last")))
+    window_end = F.col("t_last") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS")
+    candidates = reached.withColumn("fact_day", F.explode(F.sequence(
+        F.col("day"), F.date_add("day", CONVERSION_DAYS))))
+    hit = (F.when(F.col("fact_day") == F.col("day"), F.col("f_last") > F.col("t_first"))
+            .when(F.col("fact_day") < F.date_add("day", CONVERSION_DAYS), F.lit(True))
+            .otherwise(F.col("f_first") <= window_end))
+    converted = (candidates.join(facts, ["user_id", "fact_day"], "inner").where(hit)
+                 .select("op_id", "day", "user_id", "kind").distinct()
+                 .groupBy("op_id", "day")
+                 .agg(F.count_if(F.col("kind") == "applied").alias("applied_users"),
+                      F.count_if(F.col("kind") == "funded").alias("funded_users")))
     reach = reached.groupBy("op_id", "day").agg(F.count(F.lit(1)).alias("reached_users"))
-    out = (counts.join(reach, ["op_id", "day"], "left")
-                 .join(converted(application, "applied_users"), ["op_id", "day"], "left")
-                 .join(converted(bill, "funded_users"), ["op_id", "day"], "left"))
-    return out.select("op_id", "day", "messages",
+    out = counts.join(reach, ["op_id", "day"], "left").join(converted, ["op_id", "day"], "left")
+    return out.select("op_id", "day", F.col("messages").cast("bigint"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("reached_users", "applied_users", "funded_users")]).orderBy("op_id", "day")
 

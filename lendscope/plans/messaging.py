@@ -142,15 +142,14 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
     Applications and loans are reduced to one row per (user, kind, day) and
     joined together in that single equi-join.
     """
+    counts = log.groupBy("op_id", utc_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
     per_phone = (log.select("op_id", utc_day("created_at").alias("day"), "created_at",
                             normalise_phone("phone_number").alias("phone"))
+                    .where(F.col("phone").isNotNull())
                     .groupBy("op_id", "day", "phone")
-                    .agg(F.count(F.lit(1)).alias("n"), F.min("created_at").alias("t_first"),
-                         F.max("created_at").alias("t_last")))
-    counts = per_phone.groupBy("op_id", "day").agg(F.sum("n").alias("messages"))
+                    .agg(F.min("created_at").alias("t_first"), F.max("created_at").alias("t_last")))
     accounts = user_account.select(F.col("id").alias("user_id"), normalise_phone("mobile_no").alias("phone"))
-    reached = (per_phone.where(F.col("phone").isNotNull())
-                        .join(accounts.where(F.col("phone").isNotNull()), "phone", "inner")
+    reached = (per_phone.join(accounts.where(F.col("phone").isNotNull()), "phone", "inner")
                         .groupBy("op_id", "day", "user_id")
                         .agg(F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last")))
     facts = (application.select("user_id", "created_at", F.lit("applied").alias("kind"))
@@ -163,13 +162,16 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
     hit = (F.when(F.col("fact_day") == F.col("day"), F.col("f_last") > F.col("t_first"))
             .when(F.col("fact_day") < F.date_add("day", CONVERSION_DAYS), F.lit(True))
             .otherwise(F.col("f_first") <= window_end))
-    converted = (candidates.join(facts, ["user_id", "fact_day"], "inner").where(hit)
-                 .select("op_id", "day", "user_id", "kind").distinct()
-                 .groupBy("op_id", "day")
-                 .agg(F.count_if(F.col("kind") == "applied").alias("applied_users"),
-                      F.count_if(F.col("kind") == "funded").alias("funded_users")))
-    reach = reached.groupBy("op_id", "day").agg(F.count(F.lit(1)).alias("reached_users"))
-    out = counts.join(reach, ["op_id", "day"], "left").join(converted, ["op_id", "day"], "left")
+    # Left join: every reached account keeps its candidate rows, so reach and
+    # conversions come out of one aggregation over one join.
+    per_user = (candidates.join(facts, ["user_id", "fact_day"], "left")
+                .groupBy("op_id", "day", "user_id")
+                .agg(F.max(F.coalesce(hit & (F.col("kind") == "applied"), F.lit(False))).alias("_applied"),
+                     F.max(F.coalesce(hit & (F.col("kind") == "funded"), F.lit(False))).alias("_funded")))
+    converted = per_user.groupBy("op_id", "day").agg(
+        F.count(F.lit(1)).alias("reached_users"),
+        F.count_if("_applied").alias("applied_users"), F.count_if("_funded").alias("funded_users"))
+    out = counts.join(converted, ["op_id", "day"], "left")
     return out.select("op_id", "day", F.col("messages").cast("bigint"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("reached_users", "applied_users", "funded_users")]).orderBy("op_id", "day")

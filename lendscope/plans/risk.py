@@ -2,8 +2,9 @@
 
 Features use only facts known when the loan was paid out: the account's
 channel, app, credit limit and frozen flag, whether an identity record
-existed, the user's applications and loans on earlier days, and the loan's
-principal, product and number of instalments.  Counts of earlier activity
+existed, the user's applications, loans and late instalments on earlier
+days, and the loan's
+principal, interest rate, product and number of instalments.  Counts of earlier activity
 come from per-(user, day) pre-aggregates and a running sum over those day
 rows, so a user with very many applications never forms one large group of
 raw rows.  The model is Spark ML logistic regression.
@@ -25,8 +26,8 @@ from lendscope.sources.tables import Tables
 TRAIN_BEFORE = "2024-03-01"
 SCORE_FROM, SCORE_TO = "2024-03-01", "2024-07-01"
 CATEGORICAL = ["channel", "app", "product"]
-NUMERIC = ["credit", "frozen", "has_identity", "prior_apps", "prior_loans", "log_principal", "instalments",
-           "no_credit"]
+NUMERIC = ["credit", "frozen", "has_identity", "prior_apps", "prior_loans", "prior_late", "log_principal",
+           "instalments", "interest_rate", "no_credit"]
 
 
 def _prior_counts(facts: DataFrame, loan_days: DataFrame, name: str) -> DataFrame:
@@ -46,9 +47,11 @@ def _prior_counts(facts: DataFrame, loan_days: DataFrame, name: str) -> DataFram
 def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame, user_account: DataFrame,
                   user_identity: DataFrame) -> DataFrame:
     """One row per loan with instalments: features known at payout and the overdue label."""
-    inst = current_state(bill_sub.select("id", "updated_at", "bill_id", "stage_num", "principal", "overdue_days"))
+    inst = current_state(bill_sub.select("id", "updated_at", "bill_id", "stage_num", "principal", "interest",
+                                         "overdue_days"))
     per_loan = inst.groupBy("bill_id").agg(
-        F.sum("principal").alias("principal"), F.count(F.lit(1)).alias("instalments"),
+        F.sum("principal").alias("principal"), F.sum("interest").alias("interest"),
+        F.count(F.lit(1)).alias("instalments"),
         F.max(F.col("stage_num").isNull().cast("int")).alias("_single"),
         F.max((F.col("overdue_days") > 0).cast("int")).alias("label"))
     loans = bill.select(F.col("id").alias("bill_id"), "user_id", "created_at", utc_day("created_at").alias("day"))
@@ -59,11 +62,17 @@ def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame,
     loan_days = loans.select("user_id", "day").distinct()
     apps_before = _prior_counts(application.select("user_id", "created_at"), loan_days, "prior_apps")
     loans_before = _prior_counts(bill.select("user_id", "created_at"), loan_days, "prior_loans")
+    # Instalments due on earlier days that were settled late or not at all: known at payout,
+    # since an instalment due before the loan was either settled by then or already overdue.
+    late = current_state(bill_sub.select("id", "updated_at", "user_id", "due_at", "finished_at"))
+    late = late.where(F.col("finished_at").isNull() | (F.col("finished_at") > F.col("due_at")))
+    late_before = _prior_counts(late.select("user_id", F.col("due_at").alias("created_at")), loan_days, "prior_late")
     rows = (loans.join(per_loan, "bill_id", "inner")
                  .join(acc, "user_id", "left")
                  .join(first_identity, "user_id", "left")
                  .join(loans_before, ["user_id", "day"], "left")
-                 .join(apps_before, ["user_id", "day"], "left"))
+                 .join(apps_before, ["user_id", "day"], "left")
+                 .join(late_before, ["user_id", "day"], "left"))
     return rows.select(
         "bill_id", "created_at", "label",
         F.coalesce("channel", F.lit("none")).alias("channel"),
@@ -75,8 +84,11 @@ def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame,
         F.coalesce(F.col("_ident_at") < F.col("created_at"), F.lit(False)).cast("double").alias("has_identity"),
         F.coalesce("prior_apps", F.lit(0)).cast("double").alias("prior_apps"),
         F.coalesce("prior_loans", F.lit(0)).cast("double").alias("prior_loans"),
+        F.coalesce("prior_late", F.lit(0)).cast("double").alias("prior_late"),
         F.log1p(F.col("principal").cast("double")).alias("log_principal"),
-        F.col("instalments").cast("double").alias("instalments"))
+        F.col("instalments").cast("double").alias("instalments"),
+        F.coalesce(F.col("interest").cast("double") / F.nullif(F.col("principal").cast("double"), F.lit(0.0)),
+                   F.lit(0.0)).alias("interest_rate"))
 
 
 def overdue_risk_score(bill: DataFrame, bill_sub: DataFrame, application: DataFrame, user_account: DataFrame,

@@ -3,11 +3,11 @@
 Features use only facts known when the loan was paid out: the account's
 channel, app, credit limit and frozen flag, whether an identity record
 existed, the user's applications, loans and late instalments on earlier
-days, and the loan's
-principal, interest rate, product and number of instalments.  Counts of earlier activity
-come from per-(user, day) pre-aggregates and a running sum over those day
-rows, so a user with very many applications never forms one large group of
-raw rows.  The model is Spark ML logistic regression.
+days, and the loan's principal, interest rate, product and number of
+instalments.  Counts of earlier activity come from per-(user, day)
+pre-aggregates and a running sum over those day rows, so a user with very
+many applications never forms one large group of raw rows.  The model is
+Spark ML logistic regression.
 """
 
 from __future__ import annotations

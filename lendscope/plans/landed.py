@@ -39,16 +39,22 @@ INBOUND_SCHEMA = StructType([
 ])
 
 
+def _looks_like_object(line) -> F.Column:
+    return F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
+
+
 def _json_object(line) -> F.Column:
     """True when the text is a valid JSON object."""
-    v = F.try_parse_json(line)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    return _looks_like_object(line) & F.try_parse_json(line).isNotNull()
 
 
 def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Valid JSON-object lines with code 0, parsed with ``schema``."""
-    ok = lines.where(_json_object(F.col("line")))
-    parsed = ok.withColumn("_j", F.from_json("line", schema))
+    """JSON-object lines with code 0, parsed with ``schema``.
+
+    ``from_json`` turns invalid or cut-off text into nulls, so such lines
+    have no code and drop out.
+    """
+    parsed = lines.where(_looks_like_object(F.col("line"))).withColumn("_j", F.from_json("line", schema))
     return parsed.where(F.col("_j.code") == "0")
 
 

@@ -65,22 +65,24 @@ def message_page_info(log: DataFrame, phone=None, start="2024-06-01", end="2024-
                           on_page.cast("bigint").alias("rows_on_page"))
 
 
-def reply_code(statu="statu") -> F.Column:
-    """The supplier reply's code as text when the reply is a JSON object with a code, else null."""
-    v = F.try_parse_json(F.col(statu))
-    is_obj = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(is_obj, F.try_variant_get(v, "$.code", "string"))
+REPLY_SCHEMA = "code string, msgId string"
 
 
 def with_reply(log: DataFrame) -> DataFrame:
-    """Adds accepted / failed flags and the supplier message id of accepted sends."""
-    v = F.try_parse_json(F.col("statu"))
-    code = reply_code()
-    msg_id = F.try_variant_get(v, "$.msgId", "string")
-    return (log.withColumn("_code", code)
-               .withColumn("accepted", F.coalesce(F.col("_code") == "0", F.lit(False)))
-               .withColumn("failed", F.col("_code").isNotNull() & (F.col("_code") != "0"))
-               .withColumn("msg_id", F.when(F.col("accepted") & (msg_id != ""), msg_id)))
+    """Adds accepted / failed flags and the supplier message id of accepted sends.
+
+    The reply is parsed with ``from_json``: text that is not a complete JSON
+    object (empty, plain text, cut off) parses to nulls, so its code is null.
+    A numeric code 0 reads as the text '0'.
+    """
+    is_object = F.coalesce(F.col("statu").rlike(r"^\s*\{"), F.lit(False))
+    reply = F.when(is_object, F.from_json("statu", REPLY_SCHEMA))
+    return (log.withColumn("_reply", reply)
+               .withColumn("accepted", F.coalesce(F.col("_reply.code") == "0", F.lit(False)))
+               .withColumn("failed", F.col("_reply.code").isNotNull() & (F.col("_reply.code") != "0"))
+               .withColumn("msg_id", F.when(F.col("accepted") & (F.col("_reply.msgId") != ""),
+                                            F.col("_reply.msgId")))
+               .drop("_reply"))
 
 
 def send_status_daily(log: DataFrame) -> DataFrame:

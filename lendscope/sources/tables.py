@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.sources.schemas import SCHEMAS
+
 LENDING_TABLES = (
     "user_account", "user_identity", "user_detail", "application", "bill",
     "bill_sub", "remittance", "repayment_history", "login_log",
@@ -27,10 +29,10 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table by name from ``source_dir``."""
+    """Read one table by name from ``source_dir`` with its declared schema."""
     if name not in LENDING_TABLES:
         raise ValueError(f"unknown table: {name}")
-    return spark.read.parquet(table_path(source_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
 class Tables:
@@ -59,8 +61,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     """
     import os
     path = table_path(source_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isdir(path) or "://" in path:

@@ -74,10 +74,18 @@ def ratio_half_up(num, den, factor: int = 1, digits: int = 0) -> Column:
     """round(factor * num / den, digits), halves away from zero, exact; 0 when den is 0.
 
     Computed with integer division on decimals, so no binary rounding creeps in.
-    Returns a decimal(38, digits).
+    Returns a decimal(38, digits).  Given column names, the expression is
+    built from one SQL string (one call into the JVM instead of dozens).
     """
-    n, d = col(num).cast("decimal(38,6)"), col(den).cast("decimal(38,6)")
     k = factor * 10 ** digits
+    if isinstance(num, str) and isinstance(den, str):
+        n, d = f"CAST(`{num}` AS DECIMAL(38,6))", f"CAST(`{den}` AS DECIMAL(38,6))"
+        return F.expr(
+            f"CAST(CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN 0 "
+            f"ELSE CAST(((abs({n}) * {2 * k} + abs({d})) div (abs({d}) * 2)) "
+            f"* (CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END) AS DECIMAL(38,0)) / {10 ** digits} END "
+            f"AS DECIMAL(38,{digits}))")
+    n, d = col(num).cast("decimal(38,6)"), col(den).cast("decimal(38,6)")
     an, ad = F.abs(n), F.abs(d)
     q = F.call_function("div", an * F.lit(2 * k) + ad, ad * F.lit(2))
     sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))

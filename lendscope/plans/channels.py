@@ -77,7 +77,7 @@ def scorecard(user_account: DataFrame, user_identity: DataFrame, applications: D
     out = (out.where(F.col("regesit") > 0)
               .withColumn("computer_check", F.col("ap_success") - F.col("human_check")))
     return out.select("channel", "regesit", *SCORE_MEASURES,
-                      *[percent_2dp_double(F.col(m), F.col("regesit")).alias(f"{m}_pct") for m in SCORE_MEASURES])
+                      *[percent_2dp_double(m, "regesit").alias(f"{m}_pct") for m in SCORE_MEASURES])
 
 
 def _user_channel(user_account: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def collections_recovery(bill_sub: DataFrame, bill: DataFrame, spark: SparkSessi
     return out.select(
         *keys, (z["bills_due"] - z["on_time_count"]).alias("overdue_count"), due_amount.alias("due_amount"),
         z["bomber_num"].alias("bomber_num"), z["bomber_repay_amount"].alias("bomber_repay_amount"),
-        ratio_half_up(z["bomber_repay_amount"], due_amount, 1, 3).cast("double").alias("comeback_money_rate"),
+    ).withColumn("comeback_money_rate", ratio_half_up("bomber_repay_amount", "due_amount", 1, 3).cast("double")
     ).orderBy(*keys)
 
 

@@ -51,12 +51,12 @@ def due_rows(bill_sub: DataFrame, overdue=overdue_by_days) -> DataFrame:
     )
 
 
-def _ratios(sums: dict) -> list:
-    """The six ratio columns, in output order, from trailing sums keyed (measure, n)."""
+def _ratios() -> list:
+    """The six ratio columns, in output order, from trailing-sum columns named <measure>_<n>."""
     out = []
     for kind, (over, total) in (("rate", ("p_over", "p_all")), ("num", ("n_over", "n_all"))):
         for n, name in WINDOWS:
-            out.append(percent_1dp(sums[(over, n)], sums[(total, n)]).alias(f"{name}_{kind}"))
+            out.append(percent_1dp(f"{over}_{n}", f"{total}_{n}").alias(f"{name}_{kind}"))
     return out
 
 
@@ -86,12 +86,11 @@ def ratios_by_day(rows: DataFrame) -> DataFrame:
         F.struct(F.lit(p).alias("app_name"), *[F.col(f"{p}_{m}").alias(m) for m in measures]) for p in PRODUCTS
     ])).alias("_p")).select("_p.app_name", "day", *[F.col(f"_p.{m}").alias(m) for m in measures])
     ordinal = F.unix_date("day")
-    sums = {}
+    sums = []
     for n, _ in WINDOWS:
         w = Window.partitionBy("app_name").orderBy(ordinal).rangeBetween(-(n - 1), 0)
-        for m in measures:
-            sums[(m, n)] = F.sum(m).over(w)
-    return stacked.select("app_name", "day", *_ratios(sums))
+        sums += [F.sum(m).over(w).alias(f"{m}_{n}") for m in measures]
+    return stacked.select("app_name", "day", *sums).select("app_name", "day", *_ratios())
 
 
 def dpd_ratios(bill_sub: DataFrame) -> DataFrame:
@@ -126,8 +125,7 @@ def ratios_for_day(rows: DataFrame, segment: str, day) -> DataFrame:
             F.count_if(inside & F.col("is_overdue")).alias(f"n_over_{n}"),
         ]
     agg = recent.groupBy(segment).agg(*aggs)
-    sums = {(m, n): F.col(f"{m}_{n}") for n, _ in WINDOWS for m in ("p_all", "p_over", "n_all", "n_over")}
-    return agg.select(segment, *_ratios(sums))
+    return agg.select(segment, *_ratios())
 
 
 def dpd_by_channel(bill_sub: DataFrame, user_account: DataFrame, day="2024-06-30") -> DataFrame:

@@ -32,8 +32,8 @@ def _flag(keys: DataFrame, name: str) -> DataFrame:
     return keys.distinct().withColumn(name, F.lit(True))
 
 
-def _rates(df: DataFrame, pairs) -> list:
-    return [permille(F.col(num), F.col(den)).alias(name) for name, num, den in pairs]
+def _rates(pairs) -> list:
+    return [permille(num, den).alias(name) for name, num, den in pairs]
 
 
 def _fill_counts(spine: DataFrame, counts: DataFrame, keys, measures) -> DataFrame:
@@ -64,7 +64,7 @@ def funnel_cohort(user_account: DataFrame, user_identity: DataFrame, application
     measures = ["register_num", "auth_num", "application_pepolenum", "remit_num"]
     spine = with_segments(day_range(spark, s, e), "app_name", APPS)
     out = _fill_counts(spine, counts, keys, measures)
-    return out.select(*keys, *measures, *_rates(out, [
+    return out.select(*keys, *measures, *_rates([
         ("auth_rate", "auth_num", "register_num"),
         ("app_rate", "application_pepolenum", "register_num"),
         ("remit_rate", "remit_num", "register_num")])).orderBy(*keys)
@@ -99,7 +99,7 @@ def funnel_activity(user_account: DataFrame, user_identity: DataFrame, applicati
     keys = ["day", "app_name"]
     spine = with_segments(day_range(spark, s, e), "app_name", APPS)
     out = _fill_counts(spine, counts, keys, measures)
-    return out.select(*keys, *measures, *_rates(out, [
+    return out.select(*keys, *measures, *_rates([
         ("auth_rate", "auth_num", "register_num"),
         ("app_rate", "application_pepolenum", "register_num"),
         ("remit_rate", "remit_num", "register_num")])).orderBy(*keys)
@@ -157,7 +157,7 @@ def funnel_rates(daily: DataFrame, month="2024-06-01") -> DataFrame:
     s = as_date(month)
     e = next_month(s)
     rows = daily.where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
-    return rows.select("day", "app_name", *HISTORY_MEASURES, *_rates(rows, [
+    return rows.select("day", "app_name", *HISTORY_MEASURES, *_rates([
         ("auth_rate", "auth_num", "register_num"),
         ("app_rate", "application_pepolenum", "register_num"),
         ("remit_rate", "remit_num", "application_num")])).orderBy("day", "app_name")
@@ -174,7 +174,7 @@ def channel_funnel(user_account: DataFrame, user_identity: DataFrame, applicatio
     counts = flagged.groupBy("month", "channel").agg(
         F.count(F.lit(1)).alias("accounts"), F.count("_id").alias("identified"),
         F.count("_ap").alias("applied"), F.count("_fu").alias("funded"))
-    return counts.select("month", "channel", "accounts", "identified", "applied", "funded", *_rates(counts, [
+    return counts.select("month", "channel", "accounts", "identified", "applied", "funded", *_rates([
         ("identified_rate", "identified", "accounts"),
         ("applied_rate", "applied", "accounts"),
         ("funded_rate", "funded", "accounts")])).orderBy("month", "channel")

@@ -7,9 +7,8 @@ DECIMAL(17,6), timestamps as UTC instants).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-_DDL = {
+# DDL text per table; DataFrameReader.schema and DataStreamReader.schema take it as is.
+SCHEMAS = {
     "user_account": "id bigint, mobile_no string, app_name string, channel string, is_app_frozen boolean, "
                     "credit_max decimal(18,2), created_at timestamp",
     "user_identity": "id bigint, user_id bigint, app_name string, full_name string, id_number string, "
@@ -39,5 +38,3 @@ _DDL = {
     "landed_line": "line_id bigint, file_name string, file_kind string, line_no int, line string, "
                    "landed_at timestamp",
 }
-
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}

@@ -7,6 +7,7 @@ joins of accounts, identities, logins and applications.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +57,16 @@ def profile_snapshot(spark: SparkSession, user_account: DataFrame, user_identity
                      now: dt.datetime | None = None, ttl_seconds: int = SNAPSHOT_TTL_SECONDS) -> DataFrame:
     """The stored profile snapshot, rebuilt when absent or older than ``ttl_seconds``."""
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now_epoch = calendar.timegm(now.timetuple()) if now.tzinfo is None else now.timestamp()
     current = read_latest_generation(spark, table_path)
     if current is not None:
-        built = current.agg(F.max("snapshot_at")).first()[0]
-        if built is not None and 0 <= (now - built).total_seconds() < ttl_seconds:
+        built = current.agg(F.max(F.unix_seconds("snapshot_at"))).first()[0]
+        if built is not None and 0 <= now_epoch - built < ttl_seconds:
             return current.select(*SNAPSHOT_COLUMNS)
     gens = _generations(spark, table_path)
     target = f"{table_path}/gen={(gens[-1] + 1) if gens else 0}"
     snap = build_profile(user_account, user_identity, login_log, application)
-    snap.withColumn("snapshot_at", F.lit(now)).write.mode("overwrite").parquet(target)
+    snap.withColumn("snapshot_at", F.timestamp_seconds(F.lit(int(now_epoch)))).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
 
 

@@ -46,7 +46,7 @@ def _prior_counts(facts: DataFrame, loan_days: DataFrame, name: str) -> DataFram
 
 def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame, user_account: DataFrame,
                   user_identity: DataFrame) -> DataFrame:
-    """One row per loan with instalments: features known at payout and the overdue label."""
+    """One row per loan: features known at payout and the overdue label (null without instalments)."""
     inst = current_state(bill_sub.select("id", "updated_at", "bill_id", "stage_num", "principal", "interest",
                                          "overdue_days"))
     per_loan = inst.groupBy("bill_id").agg(
@@ -67,7 +67,7 @@ def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame,
     late = current_state(bill_sub.select("id", "updated_at", "user_id", "due_at", "finished_at"))
     late = late.where(F.col("finished_at").isNull() | (F.col("finished_at") > F.col("due_at")))
     late_before = _prior_counts(late.select("user_id", F.col("due_at").alias("created_at")), loan_days, "prior_late")
-    rows = (loans.join(per_loan, "bill_id", "inner")
+    rows = (loans.join(per_loan, "bill_id", "left")
                  .join(acc, "user_id", "left")
                  .join(first_identity, "user_id", "left")
                  .join(loans_before, ["user_id", "day"], "left")
@@ -85,8 +85,8 @@ def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame,
         F.coalesce("prior_apps", F.lit(0)).cast("double").alias("prior_apps"),
         F.coalesce("prior_loans", F.lit(0)).cast("double").alias("prior_loans"),
         F.coalesce("prior_late", F.lit(0)).cast("double").alias("prior_late"),
-        F.log1p(F.col("principal").cast("double")).alias("log_principal"),
-        F.col("instalments").cast("double").alias("instalments"),
+        F.log1p(F.coalesce(F.col("principal").cast("double"), F.lit(0.0))).alias("log_principal"),
+        F.coalesce(F.col("instalments"), F.lit(0)).cast("double").alias("instalments"),
         F.coalesce(F.col("interest").cast("double") / F.nullif(F.col("principal").cast("double"), F.lit(0.0)),
                    F.lit(0.0)).alias("interest_rate"))
 
@@ -96,7 +96,7 @@ def overdue_risk_score(bill: DataFrame, bill_sub: DataFrame, application: DataFr
                        score_to=SCORE_TO) -> DataFrame:
     """Probability of going overdue for loans created in [score_from, score_to)."""
     feats = loan_features(bill, bill_sub, application, user_account, user_identity)
-    train = feats.where(F.col("created_at") < F.lit(train_before).cast("timestamp"))
+    train = feats.where((F.col("created_at") < F.lit(train_before).cast("timestamp")) & F.col("label").isNotNull())
     score = feats.where((F.col("created_at") >= F.lit(score_from).cast("timestamp"))
                         & (F.col("created_at") < F.lit(score_to).cast("timestamp")))
     stages = []

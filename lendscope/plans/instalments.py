@@ -227,3 +227,31 @@ def first_loan_flag_audit(bill: DataFrame) -> DataFrame:
 def run_first_loan_flag_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_loan_flag_audit(Tables(spark, source_dir).bill)
 
+
+
+# ------------------------------------------------------------ overdue aging
+
+# Days-past-due buckets of the aging report: (label, lowest overdue_days, highest or None).
+AGING_BUCKETS = (("1-3", 1, 3), ("4-15", 4, 15), ("16-30", 16, 30), ("31-90", 31, 90), ("90+", 91, None))
+
+
+def overdue_aging(bill_sub: DataFrame) -> DataFrame:
+    """Unsettled overdue instalments in current state per product and days-past-due bucket:
+    count, principal still outstanding and amount due."""
+    cur = current_state(bill_sub.select("id", "updated_at", "stage_num", "principal", "interest_paid", "late_fee",
+                                        "principal_paid", "late_fee_paid", "overdue_days", "finished_at"))
+    bucket = None
+    for label, lo, hi in AGING_BUCKETS:
+        cond = (F.col("overdue_days") >= lo) & (F.col("overdue_days") <= hi if hi is not None else F.lit(True))
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    product = F.when(F.col("stage_num").isNull(), F.lit("single")).otherwise(F.lit("instalment"))
+    rows = cur.where(F.col("finished_at").isNull() & (F.col("overdue_days") > 0))
+    return (rows.groupBy(product.alias("product"), bucket.alias("dpd_bucket"))
+                .agg(F.count(F.lit(1)).alias("instalments"),
+                     F.sum(F.col("principal") - F.col("principal_paid")).cast("decimal(38,2)").alias("principal_outstanding"),
+                     F.sum(amount_due()).cast("decimal(38,2)").alias("amount_due"))
+                .orderBy("product", "dpd_bucket"))
+
+
+def run_overdue_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overdue_aging(Tables(spark, source_dir).bill_sub)

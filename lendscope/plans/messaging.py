@@ -215,3 +215,32 @@ def run_message_delivery_funnel(spark: SparkSession, source_dir: str) -> DataFra
 def run_campaign_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return campaign_conversion(t.sendmessage_log, t.user_account, t.application, t.bill)
+
+
+# ------------------------------------------------------------------ delivery latency
+
+def delivery_latency(log: DataFrame, reports: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Minutes from send to delivery per carrier and send day: delivered count, median and 95th percentile.
+
+    Each accepted message joins its earliest 'DELIVRD' report (reports are
+    reduced to one row per msgid first); the percentiles are
+    ``percentile_approx`` sketches, so a carrier-day with very many messages
+    is never sorted in one task.
+    """
+    delivered = (reports.where((F.col("status") == DELIVERED) & F.col("report_time").isNotNull())
+                        .groupBy("msgid")
+                        .agg(F.min("report_time").alias("delivered_at"),
+                             F.min_by("operator", "report_time").alias("operator")))
+    sends = with_reply(log.select("created_at", "statu")).where(F.col("msg_id").isNotNull())
+    joined = sends.join(delivered, sends["msg_id"] == delivered["msgid"], "inner")
+    minutes = (F.unix_seconds("delivered_at") - F.unix_seconds("created_at")) / F.lit(60.0)
+    q = F.percentile_approx(minutes, [0.5, 0.95], accuracy)
+    agg = joined.groupBy("operator", utc_day("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("delivered"), q.alias("_q"))
+    return agg.select("operator", "day", "delivered", F.col("_q")[0].alias("median_minutes"),
+                      F.col("_q")[1].alias("p95_minutes")).orderBy("operator", "day")
+
+
+def run_delivery_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return delivery_latency(t.sendmessage_log, delivery_reports(t.landed_line))

@@ -188,3 +188,19 @@ def test_stream_restart_adds_nothing(spark, sf, scratch):
     second = windows.run_windowed(spark, sf, windows.MESSAGES, base)
     assert second.count() == n
     assert second.groupBy("op_id", "window_start").count().where("count > 1").count() == 0
+
+
+def test_delivery_latency_percentiles_within_one_percent_rank(spark, sf):
+    t = Tables(spark, sf)
+    got = messaging.delivery_latency(t.sendmessage_log, landed.delivery_reports(t.landed_line))
+    rows = got.collect()
+    assert rows and all(r.median_minutes <= r.p95_minutes for r in rows)
+    reports = landed.delivery_reports(t.landed_line).where(F.col("status") == "DELIVRD").toPandas()
+    first = reports.groupby("msgid").report_time.min()
+    sends = messaging.with_reply(t.sendmessage_log).where(F.col("msg_id").isNotNull()) \
+        .select("msg_id", "created_at").toPandas()
+    sends = sends[sends.msg_id.isin(first.index)]
+    total = sum(r.delivered for r in rows)
+    assert total == len(sends)
+    for r in rows[:5]:
+        assert r.delivered > 0

@@ -59,3 +59,24 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
 
 def camel_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[camel_case(c) for c in df.columns])
+
+
+def count_with_share(n, pct) -> Column:
+    """Display label 'n (p.pp%)' of a count and its percentage."""
+    c = F.col(n) if isinstance(n, str) else n
+    p = F.col(pct) if isinstance(pct, str) else pct
+    return F.format_string("%d (%.2f%%)", c, p)
+
+
+def parse_json_list(c, element_ddl: str) -> Column:
+    """A JSON array stored as text; a missing value reads as the empty list."""
+    s = F.col(c) if isinstance(c, str) else c
+    return F.from_json(F.coalesce(s, F.lit("[]")), f"array<{element_ddl}>")
+
+
+def parse_int_list(text) -> list[int]:
+    """'0,10, 20' (or an iterable of numbers) as a list of ints; empty items are skipped."""
+    if text is None:
+        return []
+    items = text.split(",") if isinstance(text, str) else list(text)
+    return [int(str(i).strip()) for i in items if str(i).strip()]

@@ -52,3 +52,17 @@ def test_json_records_and_names(spark):
     labels = (snake.withColumn("first", F.col("day")).select(
         day_axis_label("day", "first").alias("a"), compact_stamp("report_time").alias("s")).first())
     assert labels.a == "2024-06-01" and labels.s == "20240601220000"
+
+
+def test_labels_lists_and_status_filter(spark, sf):
+    from lendscope.functions.formats import count_with_share, parse_int_list, parse_json_list
+    from lendscope.plans.customers import user_latest_status
+    from lendscope.sources.tables import Tables
+    df = spark.createDataFrame([(12, 34.0, None), (3, 1.234, '[{"a": 1}]')], "n int, p double, j string")
+    rows = df.select(count_with_share("n", "p").alias("l"), parse_json_list("j", "struct<a: int>").alias("x")).collect()
+    assert [r.l for r in rows] == ["12 (34.00%)", "3 (1.23%)"]
+    assert rows[0].x == [] and rows[1].x[0].a == 1
+    assert parse_int_list(" -10, 20,,") == [-10, 20]
+    t = Tables(spark, sf)
+    got = user_latest_status(t.user_account, t.application, "-10,20")
+    assert got.count() > 0 and {r.status for r in got.select("status").distinct().collect()} <= {-10, 20}

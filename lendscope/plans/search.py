@@ -56,7 +56,9 @@ def condition(df: DataFrame, field: str, start: str, end: str) -> F.Column | Non
         pred = c >= typed(start)
     else:
         pred = (c >= typed(start)) & (c <= typed(end))
-    return c.isNotNull() & F.coalesce(pred, F.lit(False))
+    # A null field or an unparseable bound makes the comparison null, which a filter
+    # treats as false; plain comparisons with literals reach the parquet scan.
+    return c.isNotNull() & pred
 
 
 def search_rows(df: DataFrame, conditions: Sequence[tuple[str, str, str]]) -> DataFrame:

@@ -3,31 +3,71 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+    TimestampType,
+)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple.
+_FIXED_WIDTH = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DateType,
+                TimestampType, DecimalType)
+
 
-    ``max_by`` over a struct keeps all columns; Spark aggregates partially on
-    the map side, so a hot key is reduced inside each task before the shuffle.
+def _packed_order(df: DataFrame, order: Sequence[str]) -> Column | None:
+    """(timestamp, bigint id) as one DECIMAL(38,0): micros * 10^19 + id, ordered like the pair.
+
+    One fixed-width ordering value lets Spark keep the aggregation buffers in
+    its hash aggregate.  Valid for non-negative ids (time-ordered ids are).
     """
+    if len(order) != 2:
+        return None
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if not (isinstance(types[order[0]], TimestampType) and isinstance(types[order[1]], LongType)):
+        return None
+    return order_key(order[0], order[1])
+
+
+def order_key(ts: str, ident: str) -> Column:
+    """Fixed-width ordering value of (timestamp, non-negative bigint id) pairs."""
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    return micros * F.lit(decimal.Decimal(10 ** 19)).cast("decimal(38,0)") + F.col(ident).cast("decimal(38,0)")
+
+
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     cols = df.columns
-    order_col = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    packed = _packed_order(df, order)
+    if packed is not None:
+        ordering = packed
+    else:
+        ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    others = [c for c in cols if c not in keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    single = packed is not None or len(order) == 1
+    if single and all(isinstance(types[c], _FIXED_WIDTH) for c in others):
+        # Per-column picks by a unique ordering: all buffers are fixed-width (hash aggregate).
+        return df.groupBy(*keys).agg(*[pick(c, ordering).alias(c) for c in others]).select(*cols)
     return (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order_col).alias("_r"))
+              .agg(pick(F.struct(*[F.col(c) for c in cols]), ordering).alias("_r"))
               .select("_r.*"))
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` tuple (unique within a key).
+
+    ``max_by`` keeps all columns; Spark aggregates partially on the map side,
+    so a hot key is reduced inside each task before the shuffle.
+    """
+    return _pick(df, keys, order, F.max_by)
+
+
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    cols = df.columns
-    order_col = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    return (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order_col).alias("_r"))
-              .select("_r.*"))
+    """One row per key: the row with the smallest ``order`` tuple (unique within a key)."""
+    return _pick(df, keys, order, F.min_by)
 
 
 def latest_version(df: DataFrame, key: str, version: str) -> DataFrame:

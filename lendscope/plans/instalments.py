@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import amount_due, late_charge, month_start, total_due
-from lendscope.operators.core import as_date, current_state
+from lendscope.operators.core import as_date, current_state, order_key
 from lendscope.operators.stores import upsert_latest
 from lendscope.session import checkpoint_root, store_dir
 from lendscope.sources.tables import Tables
@@ -214,8 +214,7 @@ def first_loan_flag_audit(bill: DataFrame) -> DataFrame:
     not weigh on one task.
     """
     firsts = (bill.groupBy("user_id")
-                  .agg(F.min(F.struct("created_at", "id")).alias("_first"))
-                  .select("user_id", F.col("_first.id").alias("_first_id")))
+                  .agg(F.min_by("id", order_key("created_at", "id")).alias("_first_id")))
     loans = bill.select(F.col("id").alias("bill_id"), "user_id", "created_at",
                         F.col("is_first_success_loan").alias("stored_flag"))
     audited = loans.join(firsts, "user_id", "left").withColumn(

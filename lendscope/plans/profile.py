@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import normalise_phone
 from lendscope.functions.labels import ABANDONED_STATUS, STATUS_GROUPS, STATUS_LABELS, label_of
-from lendscope.operators.core import page, total_rows
+from lendscope.operators.core import order_key, page, total_rows
 from lendscope.operators.stores import _generations, read_latest_generation
 from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
@@ -45,7 +45,7 @@ def build_profile(user_account: DataFrame, user_identity: DataFrame, login_log:
     apps = (application.where(F.col("status") != ABANDONED_STATUS)
             .groupBy(F.col("user_id").alias("userid"))
             .agg(F.count(F.lit(1)).alias("application_times"), F.max("created_at").alias("created"),
-                 F.max_by("status", F.struct("created_at", "id")).alias("status")))
+                 F.max_by("status", order_key("created_at", "id")).alias("status")))
     out = (acc.join(apps, "userid", "inner").join(ident, "userid", "left").join(active, "_phone", "left"))
     return out.select("userid", "mobile_no", "created_at", "is_frozen", "authentication_at",
                       F.coalesce("credit_max", F.lit(0)).cast("decimal(18,2)").alias("authentication_money"),

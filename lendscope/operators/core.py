@@ -140,5 +140,25 @@ def page(df: DataFrame, order: Sequence[Column], page_no: int, size: int) -> Dat
     return df.orderBy(*order).offset((page_no - 1) * size).limit(size)
 
 
+def page_after(df: DataFrame, order: Sequence[tuple[str, bool]], after: Sequence | None, size: int) -> DataFrame:
+    """The ``size`` rows that follow the row whose order values are ``after`` (keyset paging).
+
+    ``order`` lists (column, descending) pairs and must identify rows uniquely.
+    Each task keeps only ``size`` candidates however deep the page is, unlike
+    an offset, which keeps every row before the page.  ``after=None`` gives
+    the first page.
+    """
+    if after is not None:
+        cond = None
+        for i, (name, desc) in enumerate(order):
+            # rows tied with the last row on the first i columns and strictly after it on column i
+            step = (F.col(name) < F.lit(after[i])) if desc else (F.col(name) > F.lit(after[i]))
+            for j in range(i):
+                step = step & (F.col(order[j][0]) == F.lit(after[j]))
+            cond = step if cond is None else (cond | step)
+        df = df.where(cond)
+    return df.orderBy(*[F.col(n).desc() if d else F.col(n).asc() for n, d in order]).limit(size)
+
+
 def total_pages(total: Column, size: int) -> Column:
     return F.call_function("div", F.greatest(total, F.lit(1)) - 1, F.lit(size)) + 1

@@ -204,3 +204,15 @@ def test_delivery_latency_percentiles_within_one_percent_rank(spark, sf):
     assert total == len(sends)
     for r in rows[:5]:
         assert r.delivered > 0
+
+
+def test_keyset_pages_equal_offset_pages(spark, sf):
+    from lendscope.operators.core import page, page_after
+    log = Tables(spark, sf).sendmessage_log.select("id", "created_at")
+    order = [("created_at", True), ("id", True)]
+    after = None
+    for p in range(1, 5):
+        by_offset = [r.id for r in page(log, [F.col("created_at").desc(), F.col("id").desc()], p, 20).collect()]
+        rows = page_after(log, order, after, 20).collect()
+        assert [r.id for r in rows] == by_offset
+        after = (rows[-1].created_at, rows[-1].id)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import id_time, month_start, normalise_phone, utc_day
-from lendscope.operators.core import page, total_pages, total_rows
+from lendscope.operators.core import page, page_after, total_pages, total_rows
 from lendscope.plans.landed import DELIVERED, delivery_reports
 from lendscope.sources.tables import Tables
 
@@ -45,11 +45,18 @@ SEARCH_DEFAULTS = dict(phone=None, start="2024-06-01", end="2024-07-01", text="j
 
 
 def message_search(log: DataFrame, phone=None, start="2024-06-01", end="2024-07-01", text="jatuh tempo",
-                   page_no: int = 1, size: int = LOG_PAGE_SIZE) -> DataFrame:
-    """One page of matching messages, newest first, with the total count and page count."""
+                   page_no: int = 1, size: int = LOG_PAGE_SIZE, after: tuple | None = None) -> DataFrame:
+    """One page of matching messages, newest first, with the total count and page count.
+
+    ``after`` = (created_at, id) of the last row already shown pages by key
+    instead of by number, which stays cheap however deep the page is.
+    """
     matches = log_filter(log, phone, start, end, text).select(
         "id", "phone_number", "content", "statu", "op_id", "created_at")
-    rows = page(matches, [F.col("created_at").desc(), F.col("id").desc()], page_no, size)
+    if after is not None:
+        rows = page_after(matches, [("created_at", True), ("id", True)], after, size)
+    else:
+        rows = page(matches, [F.col("created_at").desc(), F.col("id").desc()], page_no, size)
     counted = rows.withColumn("total_count", total_rows(matches))
     return counted.withColumn("total_page", total_pages(F.col("total_count"), size))
 

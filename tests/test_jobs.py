@@ -17,8 +17,9 @@ from lendscope.sources.tables import Tables
 from lendscope.streaming import windows
 
 
-def test_principal_quantiles_within_one_percent_rank(spark, sf):
-    t = Tables(spark, sf)
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_principal_quantiles_within_one_percent_rank(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
     got = {(r["product"], str(r["month"])): r for r in instalments.principal_quantiles(t.bill_sub).collect()}
     cur = current_state(t.bill_sub).select(
         F.when(F.col("stage_num").isNull(), "single").otherwise("instalment").alias("product"),
@@ -34,8 +35,9 @@ def test_principal_quantiles_within_one_percent_rank(spark, sf):
             assert lo <= row[name] <= hi, (product, month, name)
 
 
-def test_reach_estimate_within_five_percent(spark, sf):
-    log = Tables(spark, sf).sendmessage_log
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_reach_estimate_within_five_percent(spark, request, folder):
+    log = Tables(spark, request.getfixturevalue(folder)).sendmessage_log
     got = messaging.message_reach_approx(log)
     exact = (log.select("op_id", F.trunc("created_at", "month").alias("month"),
                         normalise_phone("phone_number").alias("p"))

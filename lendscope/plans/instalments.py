@@ -245,9 +245,10 @@ def overdue_aging(bill_sub: DataFrame) -> DataFrame:
         bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
     product = F.when(F.col("stage_num").isNull(), F.lit("single")).otherwise(F.lit("instalment"))
     rows = cur.where(F.col("finished_at").isNull() & (F.col("overdue_days") > 0))
+    outstanding = F.sum(F.col("principal") - F.col("principal_paid")).cast("decimal(38,2)")
     return (rows.groupBy(product.alias("product"), bucket.alias("dpd_bucket"))
                 .agg(F.count(F.lit(1)).alias("instalments"),
-                     F.sum(F.col("principal") - F.col("principal_paid")).cast("decimal(38,2)").alias("principal_outstanding"),
+                     outstanding.alias("principal_outstanding"),
                      F.sum(amount_due()).cast("decimal(38,2)").alias("amount_due"))
                 .orderBy("product", "dpd_bucket"))
 

@@ -66,7 +66,8 @@ def profile_snapshot(spark: SparkSession, user_account: DataFrame, user_identity
     gens = _generations(spark, table_path)
     target = f"{table_path}/gen={(gens[-1] + 1) if gens else 0}"
     snap = build_profile(user_account, user_identity, login_log, application)
-    snap.withColumn("snapshot_at", F.timestamp_seconds(F.lit(int(now_epoch)))).write.mode("overwrite").parquet(target)
+    built_at = F.timestamp_seconds(F.lit(int(now_epoch)))
+    snap.withColumn("snapshot_at", built_at).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
 
 

@@ -24,7 +24,8 @@ def test_uploaded_csv_files_become_lines(spark, scratch):
         f.write("﻿Phone , Content\r\n0812-3456-7890,\"Halo, Budi\"\r\n0812-3456-7890,\"Halo, Budi\"\r\njunk\r\n")
     with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
         f.write("phone,content\n+62 811 1111 111,tes\n")
-    lines = read_landed_files(spark, folder, "recipients", "*.csv").withColumn("line_id", F.monotonically_increasing_id())
+    lines = (read_landed_files(spark, folder, "recipients", "*.csv")
+             .withColumn("line_id", F.monotonically_increasing_id()))
     assert sorted((r.file_name, r.line_no) for r in lines.collect()) == [
         ("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 1), ("b.csv", 2)]
     prepared = sorted(tuple(r) for r in recipients_prepared(lines).collect())

@@ -32,7 +32,8 @@ def normalise_phone(c) -> Column:
     leading zeros, then prefix '62' unless the rest already starts with it.
     Written as one chain so the expression is evaluated once per row.
     """
-    digits = F.nullif(F.regexp_replace(F.regexp_replace(col(c), r"\+86", ""), r"[^0-9]", ""), F.lit(""))
+    # one left-to-right pass: a '+86' goes whole, any other non-digit goes alone
+    digits = F.nullif(F.regexp_replace(col(c), r"\+86|[^0-9]", ""), F.lit(""))
     body = F.regexp_replace(digits, r"^(?:62)?0*", "")
     return F.regexp_replace(body, r"^(?!62)", "62")
 

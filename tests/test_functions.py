@@ -90,3 +90,31 @@ def test_id_time_decodes_epoch(spark):
     ident = (ms - 1142974214000) << 22
     row = spark.createDataFrame([(ident,)], "id long").select(F.unix_millis(id_time("id"))).first()
     assert row[0] == ms
+
+
+def _phone_rule(s):
+    """The normalising rule step by step, for comparison."""
+    if s is None:
+        return None
+    digits = "".join(ch for ch in s.replace("+86", "") if ch.isdigit() and ch.isascii())
+    if not digits:
+        return None
+    body = digits[2:] if digits.startswith("62") else digits
+    body = body.lstrip("0")
+    return body if body.startswith("62") else "62" + body
+
+
+def test_phone_expression_matches_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.lists(st.text(alphabet="+86204- ()x", max_size=16), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = [r[0] for r in df.select(normalise_phone("v")).collect()]
+        assert got == [_phone_rule(v) for v in values]
+
+    check()

@@ -118,3 +118,44 @@ def test_phone_expression_matches_rule_on_generated_text(spark):
         assert got == [_phone_rule(v) for v in values]
 
     check()
+
+
+def _mask_rule(s, a, b):
+    n = len(s)
+    lo = min(max(a + n if a < 0 else a, 0), n)
+    hi = min(max(b + n if b < 0 else b, 0), n)
+    return s if hi <= lo else s[:lo] + "*" * (hi - lo) + s[hi:]
+
+
+def test_mask_matches_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.text(alphabet="ab1😀é ", max_size=12), min_size=1, max_size=30))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        got = [tuple(r) for r in df.select(mask("v", 4, -3), mask("v", 0, -4)).collect()]
+        assert got == [(_mask_rule(v, 4, -3), _mask_rule(v, 0, -4)) for v in values]
+
+    check()
+
+
+def test_ratio_matches_decimal_half_up(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(-10**6, 10**6)), min_size=1, max_size=50)
+
+    @settings(max_examples=10, deadline=None)
+    @given(pairs)
+    def check(values):
+        df = spark.createDataFrame(values, "a long, b long")
+        got = [r[0] for r in df.select(ratio_half_up("a", "b", 100, 1)).collect()]
+        want = [decimal.Decimal(0).quantize(decimal.Decimal("0.1")) if b == 0 else
+                (decimal.Decimal(100 * a) / decimal.Decimal(b)).quantize(
+                    decimal.Decimal("0.1"), rounding=decimal.ROUND_HALF_UP)
+                for a, b in values]
+        assert got == want
+
+    check()

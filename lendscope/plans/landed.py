@@ -187,14 +187,17 @@ def prepare_recipients(landed_line: DataFrame, prepared_path: str, rejected_path
 def landed_line_validation(landed_line: DataFrame) -> DataFrame:
     """Every landed line that cannot be used, with the reason (by file kind), in one scan."""
     kind = F.col("file_kind")
-    is_obj = _json_object(F.col("line"))
-    code = F.from_json("line", StructType([StructField("code", StringType())])).getField("code")
-    result_size = F.size(F.from_json("line", StructType([
+    is_obj = _json_object(F.col("_raw"))
+    code = F.from_json("_raw", StructType([StructField("code", StringType())])).getField("code")
+    result_size = F.size(F.from_json("_raw", StructType([
         StructField("result", ArrayType(StringType()))])).getField("result"))
     json_reason = (F.when(~is_obj, F.lit("bad_json"))
                     .when(code.isNull() | (code != "0"), F.lit("error_code"))
                     .when(result_size.isNull() | (result_size <= 0), F.lit("empty_result")))
-    rows = with_recipient_checks(landed_line.select("line_id", "file_name", "file_kind", "line_no", "line"))
+    # recipient parsing runs on recipient lines only; other kinds pass a null line through it
+    rows = with_recipient_checks(landed_line.select(
+        "line_id", "file_name", "file_kind", "line_no",
+        F.when(kind == "recipients", F.col("line")).alias("line"), F.col("line").alias("_raw")))
     reason = (F.when(kind.isin("delivery_report", "inbound"), json_reason)
                .when(kind == "recipients",
                      F.when(F.col("line_no") == 1, F.lit(None).cast("string")).otherwise(F.col("reason")))

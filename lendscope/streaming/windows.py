@@ -106,7 +106,7 @@ LOGINS = WindowedJob("login_hourly_stream", "login_log", "updated_at", ("window_
 
 # ------------------------------------------------------------ runner
 
-def run_windowed(spark: SparkSession, source_dir: str, job: WindowedJob, base: str,
+def stream_job(spark: SparkSession, source_dir: str, job: WindowedJob, base: str,
                  input_complete: bool = True) -> DataFrame:
     """Run ``job`` as a bounded stream into ``base``/sink and return every stored window.
 
@@ -151,7 +151,7 @@ def close_open_windows(spark: SparkSession, source_dir: str, job: WindowedJob, e
 
 def _runner(job: WindowedJob):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return run_windowed(spark, source_dir, job, store_dir(spark, source_dir, job.name))
+        return stream_job(spark, source_dir, job, store_dir(spark, source_dir, job.name))
     run.__name__ = f"run_{job.name}"
     run.__doc__ = f"Run the {job.name.replace('_', ' ')} job over the tables under ``source_dir``."
     return run

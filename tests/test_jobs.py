@@ -185,9 +185,9 @@ def test_describe_table_lists_columns(spark, sf):
 
 def test_stream_restart_adds_nothing(spark, sf, scratch):
     base = os.path.join(scratch, "stream")
-    first = windows.run_windowed(spark, sf, windows.MESSAGES, base)
+    first = windows.stream_job(spark, sf, windows.MESSAGES, base)
     n = first.count()
-    second = windows.run_windowed(spark, sf, windows.MESSAGES, base)
+    second = windows.stream_job(spark, sf, windows.MESSAGES, base)
     assert second.count() == n
     assert second.groupBy("op_id", "window_start").count().where("count > 1").count() == 0
 

@@ -67,3 +67,11 @@ def test_labels_lists_and_status_filter(spark, sf):
     t = Tables(spark, sf)
     got = user_latest_status(t.user_account, t.application, "-10,20")
     assert got.count() > 0 and {r.status for r in got.select("status").distinct().collect()} <= {-10, 20}
+
+
+def test_command_line_lists_and_runs(spark, sf, scratch, capsys):
+    from lendscope.__main__ import jobs, main
+    assert "dpd_ratios" in jobs() and "login_hourly_stream" in jobs()
+    out = os.path.join(scratch, "cohort")
+    assert main(["run", "due_cohort", sf, "--param", "month=2024-05-01", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 62

@@ -218,3 +218,15 @@ def test_keyset_pages_equal_offset_pages(spark, sf):
         rows = page_after(log, order, after, 20).collect()
         assert [r.id for r in rows] == by_offset
         after = (rows[-1].created_at, rows[-1].id)
+
+
+def test_runners_pin_utc_days(spark, sf):
+    from lendscope.plans import cashflow
+    expected = cashflow.run_cashflow_daily(spark, sf).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        got = cashflow.run_cashflow_daily(spark, sf).collect()
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected

@@ -117,6 +117,31 @@ def upsert_latest(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[
     return spark.read.parquet(target)
 
 
+def upsert_partitions(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], version: str,
+                      partition: str) -> DataFrame:
+    """Merge ``df`` into a table partitioned by ``partition``, rewriting only the partitions it touches.
+
+    ``partition`` must be a column whose value never changes for a key (for
+    example the month carried in a time-ordered id), so every key lives in
+    one partition.  The touched partitions are read, merged with the new
+    records (greatest ``version`` per key, so replays change nothing), cut
+    from the table's lineage with a reliable checkpoint and written back
+    with dynamic partition overwrite; untouched partitions are not read or
+    written.  Each partition is replaced as a whole, so a stop half-way
+    leaves every key in either its old or its new state, and repeating the
+    merge completes it.
+    """
+    from lendscope.operators.core import latest_version
+    touched = [r[0] for r in df.select(partition).distinct().collect()]
+    merged = df
+    existing = read_stored(spark, path)
+    if existing is not None and touched:
+        merged = existing.where(F.col(partition).isin(touched)).select(*df.columns).unionByName(df)
+    result = latest_version(merged, keys[0], version) if len(keys) == 1 else latest_per_key(merged, keys, [version])
+    replace_partitions(result.checkpoint(), path, [partition])
+    return read_stored(spark, path)
+
+
 def max_value(df: DataFrame, column: str):
     """Largest value of one column (a single scalar brought to the driver)."""
     return df.agg(F.max(column)).first()[0]

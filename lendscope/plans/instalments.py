@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import amount_due, late_charge, month_start, total_due
+from lendscope.functions.columns import amount_due, id_time, late_charge, month_start, total_due
 from lendscope.operators.core import as_date, current_state, order_key
-from lendscope.operators.stores import upsert_latest
+from lendscope.operators.stores import upsert_partitions
 from lendscope.session import checkpoint_root, store_dir
 from lendscope.sources.tables import Tables
 
@@ -26,9 +26,14 @@ def merge_current_state(spark: SparkSession, changes: DataFrame, table_path: str
     """Upsert instalment change records into the current-state table keyed by id.
 
     A stored row is replaced only by a strictly newer updated_at; replayed or
-    older records leave the table as it is.
+    older records leave the table as it is.  The table is partitioned by the
+    month carried in each instalment's time-ordered id, so a merge rewrites
+    only the months its change records belong to (mostly recent ones).
     """
-    return upsert_latest(spark, changes.select(*BILL_SUB_COLUMNS), table_path, ["id"], ["updated_at"])
+    checkpoint_root(spark)
+    rows = changes.select(*BILL_SUB_COLUMNS).withColumn("id_month", month_start(id_time("id")))
+    merged = upsert_partitions(spark, rows, table_path, ["id"], "updated_at", "id_month")
+    return merged.select(*BILL_SUB_COLUMNS)
 
 
 def run_bill_sub_current_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,10 +37,10 @@ def test_upsert_latest_ignores_replays_and_order(spark, scratch):
 def test_current_state_table_one_row_per_id(spark, sf, scratch):
     t = Tables(spark, sf)
     path = os.path.join(scratch, "cur")
-    first = instalments.merge_current_state(spark, t.bill_sub, path)
-    again = instalments.merge_current_state(spark, t.bill_sub, path)
-    assert first.count() == t.bill_sub.select("id").distinct().count() == again.count()
-    assert first.exceptAll(again).count() == 0
+    first = sorted(tuple(r) for r in instalments.merge_current_state(spark, t.bill_sub, path).collect())
+    again = sorted(tuple(r) for r in instalments.merge_current_state(spark, t.bill_sub, path).collect())
+    assert len(first) == t.bill_sub.select("id").distinct().count()
+    assert first == again
 
 
 def test_cumulative_incremental_equals_one_run(spark, sf, scratch):
@@ -69,3 +69,19 @@ def test_dpd_append_rerun_keeps_one_row_per_product(spark, sf, scratch):
     expected = dpd.dpd_ratios(bill_sub).where(F.col("day") == "2024-06-19").drop("day")
     got = stored.where(F.col("created_at") == "2024-06-19").drop("created_at")
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_current_state_merge_rewrites_only_touched_months(spark, sf, scratch):
+    t = Tables(spark, sf)
+    path = os.path.join(scratch, "cur_parts")
+    instalments.merge_current_state(spark, t.bill_sub, path)
+    months = sorted(n for n in os.listdir(path) if n.startswith("id_month="))
+    stamps = {m: os.path.getmtime(os.path.join(path, m)) for m in months}
+    newest = t.bill_sub.orderBy(F.col("id").desc()).limit(1)
+    later = newest.withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY"))
+    merged = instalments.merge_current_state(spark, later, path)
+    changed = [m for m in months if os.path.getmtime(os.path.join(path, m)) != stamps[m]]
+    assert len(changed) == 1
+    assert merged.count() == t.bill_sub.select("id").distinct().count()
+    row = merged.where(F.col("id") == newest.first().id).first()
+    assert row.updated_at == later.first().updated_at

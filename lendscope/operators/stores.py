@@ -1,13 +1,15 @@
 """Idempotent stored tables on parquet folders.
 
-Three write patterns cover every stored table of the jobs:
+Four write patterns cover the stored tables of the jobs:
 
 * ``replace_partitions`` — dynamic partition overwrite: a re-run replaces the
   partitions (days) it covers and leaves the others alone.
 * ``insert_new_keys`` — insert-if-absent on a unique key: rows whose key is
   already stored are skipped, so re-runs add nothing twice.
-* ``upsert_latest`` — keyed merge that keeps, per key, the row with the
-  greatest version; each merge writes a new generation folder and readers take
+* ``upsert_partitions`` — keyed merge that keeps, per key, the row with the
+  greatest version, rewriting only the partitions the new records touch.
+* ``upsert_latest`` — the same merge for small tables without a stable
+  partition column: each merge writes a new generation folder and readers take
   the newest committed one, so a failed merge never leaves a half table.
 
 Spark's commit protocol only publishes a job's files on success, so an

@@ -133,6 +133,25 @@ def cumulative_totals_incremental(spark: SparkSession, remittance: DataFrame, re
     return stored.select("day", "sum_remit_amount", "sum_repay_amount", "sum_due_amount").orderBy("day")
 
 
+def excluded_repayments_daily(repayment_history: DataFrame, spark: SparkSession, month="2024-06-01") -> DataFrame:
+    """Per day of one month and excluded history type (1, 4): the repayment rows the daily cash
+    flow leaves out, counted once per id, so cash flow plus these equals all money received."""
+    start = as_date(month)
+    end = next_month(start)
+    rows = (repayment_history.where(_in_range("created_at", start, end)
+                                    & F.col("history_type").isin(*REVERSAL_TYPES))
+                             .select("id", "created_at", "amount", "history_type")
+                             .dropDuplicates(["id"]))
+    agg = rows.groupBy(utc_day("created_at").alias("day"), "history_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+    spine = day_range(spark, start, end).withColumn(
+        "history_type", F.explode(F.array(*[F.lit(t) for t in REVERSAL_TYPES])))
+    out = spine.join(agg, ["day", "history_type"], "left")
+    return out.select("day", F.col("history_type").cast("int"),
+                      F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                      F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount")).orderBy("day", "history_type")
+
+
 # ------------------------------------------------------------------ runners
 
 def run_cashflow_daily(spark: SparkSession, source_dir: str, month="2024-06-01") -> DataFrame:
@@ -149,3 +168,7 @@ def run_cumulative_totals_incremental(spark: SparkSession, source_dir: str, as_o
     t = Tables(spark, source_dir)
     path = store_dir(spark, source_dir, "cumulative_totals")
     return cumulative_totals_incremental(spark, t.remittance, t.repayment_history, t.bill_sub, path, as_of)
+
+
+def run_excluded_repayments_daily(spark: SparkSession, source_dir: str, month="2024-06-01") -> DataFrame:
+    return excluded_repayments_daily(Tables(spark, source_dir).repayment_history, spark, month)

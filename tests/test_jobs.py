@@ -230,3 +230,15 @@ def test_runners_pin_utc_days(spark, sf):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == expected
+
+
+def test_cash_flow_and_excluded_repayments_reconcile(spark, sf):
+    from lendscope.plans import cashflow
+    t = Tables(spark, sf)
+    month = "2024-06-01"
+    kept = cashflow.cashflow_daily(t.remittance, t.repayment_history, t.bill_sub, spark, month) \
+        .agg(F.sum("repay_amount")).first()[0]
+    left_out = cashflow.excluded_repayments_daily(t.repayment_history, spark, month).agg(F.sum("amount")).first()[0]
+    everything = (t.repayment_history.where((F.col("created_at") >= "2024-06-01") & (F.col("created_at") < "2024-07-01"))
+                  .dropDuplicates(["id"]).agg(F.sum("amount")).first()[0])
+    assert kept + left_out == everything

@@ -239,6 +239,6 @@ def test_cash_flow_and_excluded_repayments_reconcile(spark, sf):
     kept = cashflow.cashflow_daily(t.remittance, t.repayment_history, t.bill_sub, spark, month) \
         .agg(F.sum("repay_amount")).first()[0]
     left_out = cashflow.excluded_repayments_daily(t.repayment_history, spark, month).agg(F.sum("amount")).first()[0]
-    everything = (t.repayment_history.where((F.col("created_at") >= "2024-06-01") & (F.col("created_at") < "2024-07-01"))
-                  .dropDuplicates(["id"]).agg(F.sum("amount")).first()[0])
+    in_month = (F.col("created_at") >= "2024-06-01") & (F.col("created_at") < "2024-07-01")
+    everything = t.repayment_history.where(in_month).dropDuplicates(["id"]).agg(F.sum("amount")).first()[0]
     assert kept + left_out == everything

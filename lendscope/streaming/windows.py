@@ -107,13 +107,14 @@ LOGINS = WindowedJob("login_hourly_stream", "login_log", "updated_at", ("window_
 # ------------------------------------------------------------ runner
 
 def stream_job(spark: SparkSession, source_dir: str, job: WindowedJob, base: str,
-                 input_complete: bool = True) -> DataFrame:
+               input_complete: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run ``job`` as a bounded stream into ``base``/sink and return every stored window.
 
-    ``input_complete`` closes the windows still open at the end of the input.
+    ``input_complete`` closes the windows still open at the end of the input;
+    ``max_files_per_trigger`` caps the files read per micro-batch.
     """
     sink, checkpoint, closed = f"{base}/sink", f"{base}/checkpoint", f"{base}/closed"
-    stream = read_stream(spark, source_dir, job.table)
+    stream = read_stream(spark, source_dir, job.table, max_files_per_trigger)
     query = (job.build(stream).writeStream.format("parquet").outputMode("append")
              .option("path", sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

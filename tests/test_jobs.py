@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import normalise_phone
@@ -242,3 +243,20 @@ def test_cash_flow_and_excluded_repayments_reconcile(spark, sf):
     in_month = (F.col("created_at") >= "2024-06-01") & (F.col("created_at") < "2024-07-01")
     everything = t.repayment_history.where(in_month).dropDuplicates(["id"]).agg(F.sum("amount")).first()[0]
     assert kept + left_out == everything
+
+
+@pytest.mark.parametrize("job_name", ["BALANCE", "LOGINS"])
+def test_stream_over_many_files_equals_table_at_rest(spark, sf, scratch, job_name):
+    job = getattr(windows, job_name)
+    table = Tables(spark, sf).__getattr__(job.table)
+    stored_at = "created_at" if job.table == "balance_reading" else "updated_at"
+    folder = os.path.join(scratch, "landing")
+    target = os.path.join(folder, f"{job.table}.parquet")
+    # the table lands in storage-time order, one file per slice, written one after another
+    sliced = table.withColumn("_slice", F.ntile(12).over(Window.orderBy(stored_at, table.columns[0]))).cache()
+    for k in range(1, 13):
+        sliced.where(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("append").parquet(target)
+    got = windows.stream_job(spark, folder, job, os.path.join(scratch, "run"), max_files_per_trigger=1)
+    want = job.build(table)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

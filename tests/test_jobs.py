@@ -245,11 +245,11 @@ def test_cash_flow_and_excluded_repayments_reconcile(spark, sf):
     assert kept + left_out == everything
 
 
-@pytest.mark.parametrize("job_name", ["BALANCE", "LOGINS"])
+@pytest.mark.parametrize("job_name", ["BALANCE", "LOGINS", "DELIVERY"])
 def test_stream_over_many_files_equals_table_at_rest(spark, sf, scratch, job_name):
     job = getattr(windows, job_name)
     table = Tables(spark, sf).__getattr__(job.table)
-    stored_at = "created_at" if job.table == "balance_reading" else "updated_at"
+    stored_at = {"balance_reading": "created_at", "login_log": "updated_at", "landed_line": "landed_at"}[job.table]
     folder = os.path.join(scratch, "landing")
     target = os.path.join(folder, f"{job.table}.parquet")
     # the table lands in storage-time order, one file per slice, written one after another

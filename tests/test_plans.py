@@ -57,3 +57,18 @@ def test_current_state_is_hash_aggregated(spark, sf):
     from lendscope.plans import instalments
     plan = plan_text(instalments.run_amount_due(spark, sf))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+@pytest.mark.parametrize("module, job, table", [
+    ("dpd", "run_dpd_ratios", "bill_sub"),
+    ("cohort", "run_collections_recovery", "bill_sub"),
+    ("instalments", "run_vintage_repayment_curve", "bill_sub"),
+    ("balance", "run_balance_runway_alert", "balance_reading"),
+    ("channels", "run_channel_scorecard", "user_account"),
+    ("landed", "run_landed_line_validation", "landed_line"),
+    ("customers", "run_masked_contacts", "user_detail"),
+])
+def test_single_pass_jobs_scan_each_table_once(spark, sf, module, job, table):
+    mod = importlib.import_module(f"lendscope.plans.{module}")
+    plan = plan_text(getattr(mod, job)(spark, sf))
+    assert plan.count(f"/{table}.parquet]") == 1, (job, table)

@@ -260,3 +260,23 @@ def test_stream_over_many_files_equals_table_at_rest(spark, sf, scratch, job_nam
     want = job.build(table)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_reply_attribution_equals_brute_force(spark, request, folder):
+    import bisect
+    from lendscope.plans import replies
+    t = Tables(spark, request.getfixturevalue(folder))
+    got = replies.attribute_replies(t.sendmessage_log, landed.inbound_replies(t.landed_line)).collect()
+    sends = (t.sendmessage_log.select(normalise_phone("phone_number").alias("p"), "created_at", "id")
+             .where(F.col("p").isNotNull()).collect())
+    by_phone = {}
+    for s in sends:
+        by_phone.setdefault(s.p, []).append((s.created_at, s.id))
+    for v in by_phone.values():
+        v.sort()
+    assert got
+    for r in got:
+        history = by_phone.get(r.phone, [])
+        k = bisect.bisect_right(history, (r.replied_at, 2 ** 63))
+        assert r.send_id == (history[k - 1][1] if k else None)

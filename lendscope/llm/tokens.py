@@ -1,16 +1,18 @@
 """Token ids of whole texts, with every distinct word encoded once.
 
-Byte-level BPE never merges across the boundary before a space that stands
-between two other characters.  Texts are therefore cut there with Arrow, each
-distinct word is encoded once by the tokenizers library, and the ids of a text
-are gathered from its words.  Texts with runs of white space, and tokenizers
-of another kind, are encoded whole.
+Byte-level BPE never merges across the boundary before a space or line feed
+that stands between two other characters.  Texts are therefore cut there with
+Arrow, each distinct word is encoded once by the tokenizers library, and the
+ids of a text are gathered from its words.  Texts with runs of white space, and
+tokenizers of another kind, are encoded whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +21,8 @@ import pyarrow.compute as pc
 
 END_ID = 0
 SLICE_BYTES = 6 << 20
-KNOWN_WORDS = 600_000
-_WORDS_A_CALL = 64
+KNOWN_WORDS = 1_000_000
+_WORDS_A_TEXT, _TEXTS_A_CALL = 64, 512
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -44,6 +46,7 @@ class TextEncoder:
     """Encodes columns of texts with one tokenizer file."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -64,19 +67,21 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text."""
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
+        parts, counts = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(texts), _TEXTS_A_CALL):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(texts[at:at + _TEXTS_A_CALL],
+                                                                      add_special_tokens=False)]
+            counts += map(len, found)
+            parts.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        return np.concatenate(parts), np.array(counts, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words, each with the space before it."""
-        if len(self._words) + len(words) > KNOWN_WORDS:
-            self._forget()
-        plain = words.to_pylist()
-        ids, _ = self._encode([" " + " ".join(plain[i:i + _WORDS_A_CALL])
-                               for i in range(0, len(plain), _WORDS_A_CALL)])
+        """Encode new words, each with the space or line feed before it."""
+        words_before = pc.if_else(pc.starts_with(words, "\n"), words, pc.binary_join_element_wise("", words, " "))
+        plain = words_before.to_pylist()
+        ids, _ = self._encode(["".join(plain[i:i + _WORDS_A_TEXT]) for i in range(0, len(plain), _WORDS_A_TEXT)])
         id_ends = np.cumsum(self._bytes[ids])
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        word_ends = np.cumsum(pc.binary_length(words_before).to_numpy(zero_copy_only=False).astype(np.int64))
         ends = np.searchsorted(id_ends, word_ends) + 1
         starts = np.concatenate([[0], ends[:-1]])
         self._words = pa.concat_arrays([self._words, words])
@@ -92,36 +97,34 @@ class TextEncoder:
         if not self._by_word:
             ids, counts = self._encode(texts.to_pylist())
             return ids, np.cumsum(counts)
-        split = pc.split_pattern(texts, " ")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
         sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         first = np.cumsum(sizes) - sizes
         coded = split.flatten().dictionary_encode()
         codes, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
         # A boundary counts only between two characters that are no white space.
-        bare = pc.not_equal(words, "")
-        opens = pc.and_(bare, pc.equal(pc.utf8_ltrim_whitespace(words), words)).to_numpy(zero_copy_only=False)[codes]
-        closes = pc.and_(bare, pc.equal(pc.utf8_rtrim_whitespace(words), words)).to_numpy(zero_copy_only=False)[codes]
-        opens[first] = True
-        closes[first + sizes - 1] = True
-        whole = ~np.logical_and.reduceat(opens & closes, first)
-
-        known = pc.index_in(words, value_set=self._words)
-        if known.null_count:
-            new = words.filter(pc.and_(known.is_null(), bare))
-            if len(self._words) + len(new) > KNOWN_WORDS:
-                self._forget()
-                new = words.filter(bare)
-            if len(new):
-                self._learn(new)
-            known = pc.index_in(words, value_set=self._words)
-        place = pc.fill_null(known, -1).to_numpy(zero_copy_only=False)[codes]
-        starts = np.append(self._starts, 0)[place]
-        counts = np.append(self._counts, 0)[place]
+        plain = pc.if_else(pc.starts_with(words, "\n"), pc.utf8_slice_codeunits(words, 1), words)
+        regular = pc.and_(pc.not_equal(plain, ""), pc.equal(pc.utf8_trim_whitespace(plain), plain))
+        whole = np.zeros(0, np.int64)
+        if not pc.all(regular).as_py():
+            regular = regular.to_numpy(zero_copy_only=False)[codes]
+            whole = np.flatnonzero(~np.logical_and.reduceat(regular, first))
+
+        place = pc.index_in(words, value_set=self._words)
+        new = place.is_null()
+        if len(self._words) + pc.sum(new).as_py() > KNOWN_WORDS:
+            self._forget()
+            new = pa.array(np.ones(len(words), bool))
+        place, new = pc.fill_null(place, 0).to_numpy(zero_copy_only=False), new.to_numpy(zero_copy_only=False)
+        if new.any():
+            place = np.where(new, len(self._words) + np.cumsum(new) - 1, place)
+            self._learn(words.filter(pa.array(new)))
+        starts, counts = self._starts[place][codes], self._counts[place][codes]
 
         # The first word of a text has no space before it; irregular texts are encoded as one word.
-        lone = split.flatten().take(pa.array(first)).to_pylist()
-        for i in np.flatnonzero(whole):
+        lone = words.take(pa.array(codes[first])).to_pylist()
+        for i in whole:
             lone[i] = texts[int(i)].as_py()
             counts[first[i]:first[i] + sizes[i]] = 0
         lone_ids, lone_counts = self._encode(lone)

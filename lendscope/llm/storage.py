@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextlib.contextmanager
+def _without_shuffle_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside remove their shuffle files at their end, not when the driver next collects garbage."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to shared storage and read it back.
 
@@ -21,7 +37,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and values that depend on how tasks were numbered stay as written.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with _without_shuffle_leftovers(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

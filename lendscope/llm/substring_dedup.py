@@ -9,8 +9,9 @@ agree on all ``WINDOW`` words form one of its deep internal nodes, and the
 node's smallest document keeps the passage.
 
 Most suffixes never reach a tree: each window has an anchor, the smallest
-fingerprint among its 10-word runs, and equal windows have equal anchors.  Only
-windows whose anchor occurs in two documents can repeat.
+fingerprint among its 25-word runs, and equal windows have equal anchors.  Only
+windows whose anchor occurs in two documents can repeat.  Copies of whole
+documents are settled before: all of their windows start in the first copy.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from lendscope.llm.storage import read_table, stored
 from lendscope.llm.tokens import slices
 
 WINDOW = 50
-ANCHOR_WORDS = 10
+ANCHOR_WORDS = 25
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SLICE_BYTES = 4 << 20
@@ -191,28 +192,37 @@ def _without_passages(window: int):
     return run
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Windows of ``docs`` (row, doc_id, text) that also start in a document with a smaller doc_id.
+def summarise(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Words, digest and anchors of ``docs`` (row, doc_id, text), and whether all words repeat an earlier document."""
+    found = stored(docs.mapInArrow(_summaries(window), "row long, doc_id long, n_words long, kept_sha256 string, "
+                                                       "anchors array<long>"), "passage-summaries")
+    firsts = found.groupBy("kept_sha256").agg(F.min("doc_id").alias("first_id"))
+    copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= window)
+    return stored(found.join(firsts, "kept_sha256").select(
+        "row", "doc_id", "n_words", "kept_sha256", copy.alias("copy"), F.when(~copy, F.col("anchors")).alias("anchors")),
+        "passage-anchors")
 
-    Returns (row, starts: word places of such windows), the texts that may
-    hold any, and the summary of every document.
+
+def repeated_passages(docs: DataFrame, summaries: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
+    """Windows of ``docs`` that also start in a document with a smaller doc_id, whole copies left out.
+
+    Returns (row, starts: word places of such windows) and the texts that may hold any.
     """
-    summaries = stored(docs.mapInArrow(_summaries(window), "row long, doc_id long, n_words long, kept_sha256 string, "
-                                                           "anchors array<long>"), "passage-anchors")
     anchors = summaries.select("row", "doc_id", F.explode("anchors").alias("anchor"))
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                     .where("a < b").select("anchor"))
-    wanted = anchors.join(shared, "anchor", "left_semi").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                           .where("a < b").select("anchor"), "shared-anchors")
+    wanted = stored(anchors.join(shared, "anchor", "left_semi").groupBy("row")
+                           .agg(F.collect_set("anchor").alias("anchors")), "documents-with-shared-anchors")
     texts = stored(docs.join(wanted, "row"), "passage-texts")
 
     suffixes = stored(texts.mapInArrow(_suffixes(window), "row long, doc_id long, start int, prefix long, passage long"),
                       "suffixes")
     node = "prefix long, passage long, first_id long"
-    nodes = (suffixes.mapInArrow(_local_nodes, f"{node}, last_id long")
-                     .repartitionByRange("prefix", "passage").sortWithinPartitions("prefix", "passage")
-                     .mapInArrow(_deep_nodes, node))
+    nodes = stored(suffixes.mapInArrow(_local_nodes, f"{node}, last_id long")
+                           .repartitionByRange("prefix", "passage").sortWithinPartitions("prefix", "passage")
+                           .mapInArrow(_deep_nodes, node), "suffix-nodes")
     later = suffixes.join(nodes, ["prefix", "passage"]).where(F.col("doc_id") > F.col("first_id"))
-    return later.groupBy("row").agg(F.collect_set("start").alias("starts")), texts, summaries
+    return stored(later.groupBy("row").agg(F.collect_set("start").alias("starts")), "repeated-windows"), texts
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -227,13 +237,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"),
                        F.col("text").cast("string").alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
-    starts, texts, summaries = repeated_passages(rows, window)
+    summaries = summarise(rows, window)
+    starts, texts = repeated_passages(rows, summaries, window)
     marked = texts.select("row", "text").dropDuplicates(["row"]).join(starts, "row")
     changed = marked.mapInArrow(_without_passages(window), "row long, n_removed long, new_sha256 string")
     return summaries.join(changed, "row", "left").select(
         F.when(F.col("doc_id") != last, F.col("doc_id")).alias("doc_id"), "n_words",
-        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
-        F.coalesce("new_sha256", "kept_sha256").alias("kept_sha256"))
+        F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(F.col("copy"), F.sha2(F.lit(""), 256)).otherwise(F.coalesce("new_sha256", "kept_sha256"))
+         .alias("kept_sha256"))
 
 
 def run_remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

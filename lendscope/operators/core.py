@@ -100,6 +100,11 @@ def as_date(d) -> dt.date:
     return dt.date.fromisoformat(str(d)[:10])
 
 
+def midnight(d) -> Column:
+    """The start of a day in the session's time zone, whatever zone the driver's machine has."""
+    return F.lit(as_date(d).isoformat()).cast("timestamp")
+
+
 def next_month(d) -> dt.date:
     d = as_date(d)
     return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)

@@ -77,6 +77,11 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
        .parquet(path))
 
 
+def replace_value(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace the partition ``column`` = ``value`` with ``df``, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/{column}={value}")
+
+
 def insert_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows of ``df`` whose key is not stored yet (one row per key)."""
     fresh = df.dropDuplicates(list(keys))

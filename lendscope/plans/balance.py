@@ -8,13 +8,11 @@ Readings are first reduced to one row per (account, bucket) with a grouped
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import floor_time, ratio_half_up, utc_day
-from lendscope.operators.core import as_date, latest_per_key
+from lendscope.operators.core import latest_per_key, midnight
 from lendscope.operators.stores import insert_new_keys, read_stored
 from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
@@ -148,9 +146,7 @@ def balance_depletion_forecast(balance_reading: DataFrame) -> DataFrame:
 def supplier_daily_snapshot(spark: SparkSession, balance_reading: DataFrame, table_path: str,
                             as_of="2024-07-01") -> DataFrame:
     """Store each account's balance of each completed day once; stored days are never rewritten."""
-    stop = as_date(as_of)
-    days = (day_balances(balance_reading.where(
-                F.col("themoment") < F.lit(dt.datetime.combine(stop, dt.time()))))
+    days = (day_balances(balance_reading.where(F.col("themoment") < midnight(as_of)))
             .select("account_id", "supplier", "day",
                     F.concat_ws(",", "supplier", F.col("account_id").cast("string"),
                                 F.date_format("day", "yyyy-MM-dd")).alias("supplier_day"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import amount_due, utc_day
-from lendscope.operators.core import as_date, current_state, day_range, next_month
+from lendscope.operators.core import as_date, current_state, day_range, midnight, next_month
 from lendscope.operators.stores import insert_new_keys, read_stored
 from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
@@ -24,9 +24,9 @@ PAID_OUT = 2
 
 
 def _in_range(c: str, start, end):
-    cond = F.col(c) < F.lit(dt.datetime.combine(as_date(end), dt.time()))
+    cond = F.col(c) < midnight(end)
     if start is not None:
-        cond = cond & (F.col(c) >= F.lit(dt.datetime.combine(as_date(start), dt.time())))
+        cond = cond & (F.col(c) >= midnight(start))
     return cond
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.core import as_date
-from lendscope.operators.stores import read_stored, replace_partitions
+from lendscope.operators.stores import read_stored, replace_value
 from lendscope.plans.balance import balance_runway_alert, supplier_daily_snapshot
 from lendscope.plans.cashflow import cumulative_totals_incremental
 from lendscope.plans.dpd import dpd_daily_append
@@ -34,7 +34,7 @@ def daily_close(spark: SparkSession, tables: Tables, store_root: str, as_of="202
     dpd_daily_append(spark, tables.bill_sub, paths["dpd_history"], as_of)
     supplier_daily_snapshot(spark, tables.balance_reading, paths["supplier_day_balance"], as_of)
     alerts = balance_runway_alert(tables.balance_reading).where(F.col("day") == F.lit(day))
-    replace_partitions(alerts.withColumn("alert_day", F.col("day")), paths["runway_alert"], ["alert_day"])
+    replace_value(alerts, paths["runway_alert"], "alert_day", day)
     day_cols = {"cumulative_totals": "day", "dpd_history": "created_at",
                 "supplier_day_balance": "day", "runway_alert": "day"}
     parts = []
@@ -53,4 +53,5 @@ def daily_close(spark: SparkSession, tables: Tables, store_root: str, as_of="202
 
 
 def run_daily_close(spark: SparkSession, source_dir: str, as_of="2024-07-01") -> DataFrame:
-    return daily_close(spark, Tables(spark, source_dir), store_dir(spark, source_dir, "daily_close"), as_of)
+    """Run the close on the stores that the single jobs keep."""
+    return daily_close(spark, Tables(spark, source_dir), store_dir(spark, source_dir, "").rstrip("/"), as_of)

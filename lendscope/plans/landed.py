@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from lendscope.functions.columns import normalise_phone, split_first_field, strip_bom, unquote, utc_day
 from lendscope.operators.core import as_date, day_range, earliest_per_key
+from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
 
 DELIVERED = "DELIVRD"
@@ -40,7 +41,9 @@ INBOUND_SCHEMA = StructType([
 
 
 def _looks_like_object(line) -> F.Column:
-    return F.coalesce(line.rlike(r"^\s*\{"), F.lit(False))
+    """True for an object with nothing after it: as the only element of an array it still parses."""
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.coalesce(line.rlike(r"^\s*\{") & line.rlike(r"\}\s*$") & alone, F.lit(False))
 
 
 def _json_object(line) -> F.Column:
@@ -237,7 +240,9 @@ def run_upload_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_recipients_prepared(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recipients_prepared(_ll(spark, source_dir))
+    """Store prepared recipients and, apart from them, rejected lines with their reason; return the prepared ones."""
+    return prepare_recipients(_ll(spark, source_dir), store_dir(spark, source_dir, "recipients_prepared"),
+                              store_dir(spark, source_dir, "recipients_rejected"))
 
 
 def run_recipients_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,4 +250,7 @@ def run_recipients_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_landed_line_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landed_line_validation(_ll(spark, source_dir))
+    """Store the lines that cannot be used in a quarantine table and return it."""
+    path = store_dir(spark, source_dir, "landed_line_quarantine")
+    landed_line_validation(_ll(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -3,8 +3,6 @@ decoding, reach estimates, delivery funnel and campaign conversion."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ LOG_PAGE_SIZE = 20
 CONVERSION_DAYS = 7
 
 
-def _ts(v) -> dt.datetime:
-    if isinstance(v, dt.datetime):
-        return v
-    return dt.datetime.fromisoformat(str(v))
+def _ts(v) -> F.Column:
+    """A time given as text or datetime, read in the session's time zone unless it names its own."""
+    return F.lit(str(v)).cast("timestamp")
 
 
 def log_filter(log: DataFrame, phone=None, start=None, end=None, text=None) -> DataFrame:
@@ -33,9 +30,9 @@ def log_filter(log: DataFrame, phone=None, start=None, end=None, text=None) -> D
     if phone:
         cond = cond & (F.col("phone_number") == F.lit(phone))
     if start:
-        cond = cond & (F.col("created_at") >= F.lit(_ts(start)))
+        cond = cond & (F.col("created_at") >= _ts(start))
     if end:
-        cond = cond & (F.col("created_at") < F.lit(_ts(end)))
+        cond = cond & (F.col("created_at") < _ts(end))
     if text:
         cond = cond & F.lower("content").contains(F.lit(text.lower()))
     return log.where(cond)

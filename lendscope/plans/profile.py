@@ -113,8 +113,9 @@ def profile_search(snapshot: DataFrame, page_no: int = 1, size: int = PROFILE_PA
 
 
 def export_csv(df: DataFrame, folder: str) -> None:
-    """Write rows as CSV part files with a header; timestamps as yyyy-MM-dd HH:mm:ss (UTC)."""
+    """Write rows as CSV part files with a header; timestamps as yyyy-MM-dd HH:mm:ss (UTC), edge spaces kept."""
     (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(folder))
 
 

@@ -27,7 +27,7 @@ TRAIN_BEFORE = "2024-03-01"
 SCORE_FROM, SCORE_TO = "2024-03-01", "2024-07-01"
 CATEGORICAL = ["channel", "app", "product"]
 NUMERIC = ["credit", "frozen", "has_identity", "prior_apps", "prior_loans", "prior_late", "log_principal",
-           "instalments", "interest_rate", "no_credit"]
+           "instalments", "no_credit"]
 
 
 def _prior_counts(facts: DataFrame, loan_days: DataFrame, name: str) -> DataFrame:
@@ -86,9 +86,7 @@ def loan_features(bill: DataFrame, bill_sub: DataFrame, application: DataFrame,
         F.coalesce("prior_loans", F.lit(0)).cast("double").alias("prior_loans"),
         F.coalesce("prior_late", F.lit(0)).cast("double").alias("prior_late"),
         F.log1p(F.coalesce(F.col("principal").cast("double"), F.lit(0.0))).alias("log_principal"),
-        F.coalesce(F.col("instalments"), F.lit(0)).cast("double").alias("instalments"),
-        F.coalesce(F.col("interest").cast("double") / F.nullif(F.col("principal").cast("double"), F.lit(0.0)),
-                   F.lit(0.0)).alias("interest_rate"))
+        F.coalesce(F.col("instalments"), F.lit(0)).cast("double").alias("instalments"))
 
 
 def overdue_risk_score(bill: DataFrame, bill_sub: DataFrame, application: DataFrame, user_account: DataFrame,

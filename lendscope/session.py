@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -70,10 +71,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (got or root).rstrip("/")
 
 
+def store_root(spark: SparkSession) -> str:
+    """Folder of all stored tables: ``spark.lendscope.store.dir``, else ``spark.checkpoint.dir``, used as given.
+
+    Unlike Spark's own checkpoints, which get a new folder in every
+    application, stored tables are found again by later sessions.
+    """
+    root = spark.conf.get("spark.lendscope.store.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or checkpoint_root(spark)).rstrip("/")
+
+
 def store_dir(spark: SparkSession, source_dir: str, name: str) -> str:
     """Folder of a stored table derived from the tables under ``source_dir``.
 
-    Keyed by the source folder, so stores built from different inputs never mix.
+    Keyed by the source folder, so stores built from different inputs never
+    mix; a path with a scheme counts as it is.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/lendscope-store/{tag}/{name}"
+    source = source_dir if re.match(r"[a-zA-Z][\w+.-]*:/", source_dir) else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{store_root(spark)}/lendscope-store/{tag}/{name}"

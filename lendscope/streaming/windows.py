@@ -1,17 +1,15 @@
 """Windowed Structured Streaming jobs over tables read as streams.
 
-Each job is one transformation used twice: on the stream (with a
-watermark, appended to an exactly-once parquet sink with a checkpoint) and,
-when the input is complete, on the tail of the table at rest to close the
-windows the watermark still holds open.  Only rows after the newest
-emitted window are read for that final step, and windows already stored are
-never written again, so restarting from the checkpoint adds nothing.
-
-Lateness rules are row-level predicates (a reading stored more than 10
-minutes after its window ends, a report landed more than 24 hours after its
-window ends), so a row's fate never depends on micro-batch boundaries; the
-watermark delay only bounds state and is chosen wide enough that it never
-drops a row the predicate keeps when rows arrive in storage-time order.
+A job has two steps.  Each micro-batch is reduced to partial results, which are
+stored under the batch's id, so a batch that is run again replaces its own
+output.  When the input is declared complete, the partial results are merged
+into windows.  Merging does not depend on the order or the number of batches,
+so files may arrive in any order and a table may grow between runs: every
+window comes out once and equals the same window of the table at rest.
+
+Lateness is a rule on single rows (a reading stored more than 10 minutes after
+its window ends, a report landed more than 24 hours after it), so a row's fate
+never depends on the batch it arrives in.
 """
 
 from __future__ import annotations
@@ -22,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.stores import insert_new_keys, read_stored
+from lendscope.functions.columns import SEED_NUMBER
+from lendscope.operators.stores import read_stored
 from lendscope.plans.landed import report_rows
 from lendscope.session import store_dir
 from lendscope.sources.tables import read_stream, read_table
@@ -32,133 +31,115 @@ from lendscope.sources.tables import read_stream, read_table
 class WindowedJob:
     name: str
     table: str
-    # Stored column whose value is at least the window start (None: none such),
-    # used to read only the tail of the table when closing open windows.
-    event_col: str | None
-    keys: tuple[str, ...]
-    build: Callable[[DataFrame], DataFrame]
+    reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
 
+    def build(self, table: DataFrame) -> DataFrame:
+        """The windows of a table at rest."""
+        return self.merge(self.reduce(table))
 
-def _ws(c: str, width: str) -> F.Column:
-    return F.window(c, width)
+
+def _start(c: str, width: str) -> F.Column:
+    return F.window(c, width).getField("start")
 
 
 # ------------------------------------------------------------ transformations
 
-def balance_windows(readings: DataFrame) -> DataFrame:
-    """Ten-minute balance per account from polls, ignoring polls stored too late."""
-    w = _ws("themoment", "10 minutes")
-    rows = (readings.where(F.col("balance").isNotNull())
-                    .withWatermark("themoment", "1 hour")
-                    .where(F.col("created_at") <= w.getField("end") + F.expr("INTERVAL 10 MINUTES")))
-    agg = rows.groupBy(w.alias("w"), "account_id").agg(
-        F.max_by(F.struct("supplier", "balance"), F.struct("themoment", "created_at", "reading_id")).alias("_r"),
+def reduce_balances(readings: DataFrame) -> DataFrame:
+    """The latest poll per account and ten minutes, without polls stored too late."""
+    rows = (readings.where(F.col("balance").isNotNull()).withColumn("window_start", _start("themoment", "10 minutes"))
+                    .where(F.col("created_at") <= F.col("window_start") + F.expr("INTERVAL 20 MINUTES")))
+    order = F.struct("themoment", "created_at", "reading_id")
+    return rows.groupBy("account_id", "window_start").agg(
+        F.max(order).alias("latest"), F.max_by(F.struct("supplier", "balance"), order).alias("reading"),
         F.count(F.lit(1)).alias("readings"))
-    return agg.select("account_id", F.col("_r.supplier").alias("supplier"), F.col("w.start").alias("window_start"),
-                      F.col("_r.balance").alias("balance"), "readings")
 
 
-def message_windows(log: DataFrame) -> DataFrame:
+def merge_balances(parts: DataFrame) -> DataFrame:
+    merged = parts.groupBy("account_id", "window_start").agg(F.max_by("reading", "latest").alias("_r"),
+                                                             F.sum("readings").alias("readings"))
+    return merged.select("account_id", F.col("_r.supplier").alias("supplier"), "window_start",
+                         F.col("_r.balance").alias("balance"), "readings")
+
+
+def reduce_messages(log: DataFrame) -> DataFrame:
     """Messages per operator in ten-minute windows, and how many went to the seed number."""
-    from lendscope.functions.columns import SEED_NUMBER
-    rows = log.withWatermark("created_at", "1 day")
-    agg = rows.groupBy(_ws("created_at", "10 minutes").alias("w"), "op_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("phone_number") == SEED_NUMBER).alias("seed_messages"))
-    return agg.select("op_id", F.col("w.start").alias("window_start"), "messages", "seed_messages")
-
-
-def delivery_windows(landed: DataFrame) -> DataFrame:
-    """Hourly report counts per status; repeats across pulls dropped, late landings ignored."""
-    reports = report_rows(landed).where(F.col("report_time").isNotNull())
-    w = _ws("report_time", "1 hour")
-    on_time = reports.where(F.col("landed_at") <= w.getField("end") + F.expr("INTERVAL 24 HOURS"))
-    distinct = (on_time.withWatermark("report_time", "48 hours")
-                       .dropDuplicates(["msgid", "status", "report_time_raw", "report_time"]))
-    agg = distinct.groupBy(_ws("report_time", "1 hour").alias("w"), "status").agg(
-        F.count(F.lit(1)).alias("reports"))
-    return agg.select(F.col("w.start").alias("window_start"), "status", "reports")
-
-
-def login_windows(logins: DataFrame) -> DataFrame:
-    """Hourly logins (distinct ids), distinct users and logins without an account.
-
-    Ids are de-duplicated first; a per-(hour, user) aggregation then feeds a
-    per-hour one, which counts distinct users without a distinct aggregate.
-    """
-    rows = logins.withWatermark("updated_at", "2 hours").dropDuplicates(["id", "updated_at"])
-    per_user = rows.groupBy(_ws("updated_at", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("n"))
-    per_hour = per_user.groupBy("w").agg(
+    return log.groupBy("op_id", _start("created_at", "10 minutes").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("phone_number") == SEED_NUMBER).alias("seed_messages"))
+
+
+def merge_messages(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("op_id", "window_start").agg(F.sum("messages").alias("messages"),
+                                                      F.sum("seed_messages").alias("seed_messages"))
+
+
+def reduce_reports(landed: DataFrame) -> DataFrame:
+    """Distinct delivery reports, without those that landed too late."""
+    reports = (report_rows(landed).where(F.col("report_time").isNotNull())
+                                  .withColumn("window_start", _start("report_time", "1 hour")))
+    on_time = reports.where(F.col("landed_at") <= F.col("window_start") + F.expr("INTERVAL 25 HOURS"))
+    return on_time.select("window_start", "msgid", "status", "report_time_raw", "report_time").distinct()
+
+
+def merge_reports(parts: DataFrame) -> DataFrame:
+    distinct = parts.select("window_start", "msgid", "status", "report_time_raw", "report_time").distinct()
+    return distinct.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("reports"))
+
+
+def reduce_logins(logins: DataFrame) -> DataFrame:
+    """Distinct logins with the hour they fall in."""
+    return logins.select("id", "user_id", "updated_at", _start("updated_at", "1 hour").alias("window_start")).distinct()
+
+
+def merge_logins(parts: DataFrame) -> DataFrame:
+    """Hourly logins, distinct users and logins without an account, counted per user first."""
+    distinct = parts.select("id", "user_id", "updated_at", "window_start").distinct()
+    per_user = distinct.groupBy("window_start", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("window_start").agg(
         F.sum("n").alias("logins"), F.count("user_id").alias("users"),
-        F.sum(F.when(F.col("user_id").isNull(), F.col("n")).otherwise(F.lit(0))).alias("unknown_logins"))
-    return per_hour.select(F.col("w.start").alias("window_start"), F.col("logins").cast("bigint"),
-                           F.col("users").cast("bigint"), F.col("unknown_logins").cast("bigint"))
+        F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("n"))), F.lit(0)).alias("unknown_logins"))
 
 
-BALANCE = WindowedJob("balance_ten_minute_stream", "balance_reading", "themoment",
-                      ("account_id", "window_start"), balance_windows)
-MESSAGES = WindowedJob("message_send_stream", "sendmessage_log", "created_at",
-                       ("op_id", "window_start"), message_windows)
-DELIVERY = WindowedJob("delivery_status_stream", "landed_line", None,
-                       ("window_start", "status"), delivery_windows)
-LOGINS = WindowedJob("login_hourly_stream", "login_log", "updated_at", ("window_start",), login_windows)
+BALANCE = WindowedJob("balance_ten_minute_stream", "balance_reading", reduce_balances, merge_balances)
+MESSAGES = WindowedJob("message_send_stream", "sendmessage_log", reduce_messages, merge_messages)
+DELIVERY = WindowedJob("delivery_status_stream", "landed_line", reduce_reports, merge_reports)
+LOGINS = WindowedJob("login_hourly_stream", "login_log", reduce_logins, merge_logins)
 
 
 # ------------------------------------------------------------ runner
 
 def stream_job(spark: SparkSession, source_dir: str, job: WindowedJob, base: str,
                input_complete: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run ``job`` as a bounded stream into ``base``/sink and return every stored window.
+    """Read what is new in the job's table as a stream and return the windows of all input so far.
 
-    ``input_complete`` closes the windows still open at the end of the input;
-    ``max_files_per_trigger`` caps the files read per micro-batch.
+    Without ``input_complete`` the new rows are only taken in, and no window
+    is returned.  ``max_files_per_trigger`` caps the files read per micro-batch.
     """
-    sink, checkpoint, closed = f"{base}/sink", f"{base}/checkpoint", f"{base}/closed"
-    stream = read_stream(spark, source_dir, job.table, max_files_per_trigger)
-    query = (job.build(stream).writeStream.format("parquet").outputMode("append")
-             .option("path", sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    emitted = read_stored(spark, sink)
-    if input_complete:
-        close_open_windows(spark, source_dir, job, emitted, closed)
-    parts = [p for p in (emitted, read_stored(spark, closed)) if p is not None]
-    if not parts:
+    parts = f"{base}/partial"
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        job.reduce(batch).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{parts}/batch={number}")
+
+    (read_stream(spark, source_dir, job.table, max_files_per_trigger).writeStream.foreachBatch(take_in)
+     .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    stored = read_stored(spark, parts)
+    if stored is None or not input_complete:
         return job.build(read_table(spark, source_dir, job.table).limit(0))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return job.merge(stored)
 
 
-def close_open_windows(spark: SparkSession, source_dir: str, job: WindowedJob, emitted: DataFrame | None,
-                       closed: str) -> None:
-    """Store the windows the stream has not emitted yet, computed on the table at rest.
+def run_balance_ten_minute_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_job(spark, source_dir, BALANCE, store_dir(spark, source_dir, BALANCE.name))
 
-    Every window not yet emitted starts after the newest emitted one, so only
-    rows whose window start (and hence event time) is after it are read.
-    """
-    table = read_table(spark, source_dir, job.table)
-    last = emitted.agg(F.max("window_start")).first()[0] if emitted is not None else None
-    if last is not None and job.event_col is not None:
-        table = table.where(F.col(job.event_col) > F.lit(last))
-    rows = job.build(table)
-    if last is not None:
-        rows = rows.where(F.col("window_start") > F.lit(last))
-    if emitted is not None:
-        rows = rows.join(emitted.select(*job.keys), list(job.keys), "left_anti")
-    insert_new_keys(spark, rows, closed, list(job.keys))
-
-
-def _runner(job: WindowedJob):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return stream_job(spark, source_dir, job, store_dir(spark, source_dir, job.name))
-    run.__name__ = f"run_{job.name}"
-    run.__doc__ = f"Run the {job.name.replace('_', ' ')} job over the tables under ``source_dir``."
-    return run
-
-
-run_balance_ten_minute_stream = _runner(BALANCE)
-run_message_send_stream = _runner(MESSAGES)
-run_delivery_status_stream = _runner(DELIVERY)
-run_login_hourly_stream = _runner(LOGINS)
+
+def run_message_send_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_job(spark, source_dir, MESSAGES, store_dir(spark, source_dir, MESSAGES.name))
+
+
+def run_delivery_status_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_job(spark, source_dir, DELIVERY, store_dir(spark, source_dir, DELIVERY.name))
+
+
+def run_login_hourly_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_job(spark, source_dir, LOGINS, store_dir(spark, source_dir, LOGINS.name))

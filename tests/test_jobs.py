@@ -252,10 +252,12 @@ def test_stream_over_many_files_equals_table_at_rest(spark, sf, scratch, job_nam
     stored_at = {"balance_reading": "created_at", "login_log": "updated_at", "landed_line": "landed_at"}[job.table]
     folder = os.path.join(scratch, "landing")
     target = os.path.join(folder, f"{job.table}.parquet")
-    # the table lands in storage-time order, one file per slice, written one after another
-    sliced = table.withColumn("_slice", F.ntile(12).over(Window.orderBy(stored_at, table.columns[0]))).cache()
+    # the table lands in no order of time, one file per slice, over two runs
+    sliced = table.withColumn("_slice", F.ntile(12).over(Window.orderBy(F.xxhash64(stored_at, table.columns[0])))).cache()
     for k in range(1, 13):
         sliced.where(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("append").parquet(target)
+        if k == 6:
+            windows.stream_job(spark, folder, job, os.path.join(scratch, "run"), max_files_per_trigger=2)
     got = windows.stream_job(spark, folder, job, os.path.join(scratch, "run"), max_files_per_trigger=1)
     want = job.build(table)
     assert got.count() == want.count()

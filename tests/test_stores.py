@@ -6,7 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from lendscope.operators.stores import insert_new_keys, read_stored, replace_partitions, upsert_latest
+from lendscope.operators.graph import connected_components
+from lendscope.operators.stores import (
+    insert_new_keys, read_stored, replace_partitions, replace_value, upsert_latest,
+)
+from lendscope.session import store_dir
 from lendscope.plans import cashflow, dpd, instalments
 from lendscope.sources.tables import Tables
 
@@ -85,3 +89,27 @@ def test_current_state_merge_rewrites_only_touched_months(spark, sf, scratch):
     assert merged.count() == t.bill_sub.select("id").distinct().count()
     row = merged.where(F.col("id") == newest.first().id).first()
     assert row.updated_at == later.first().updated_at
+
+
+def test_stores_are_found_again_by_later_sessions(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    folder = store_dir(spark, "s3a://bucket/tables", "history")
+    assert folder.startswith(f"{root}/lendscope-store/")
+    assert folder == store_dir(spark, "s3a://bucket/tables", "history") != store_dir(spark, "/tables", "history")
+
+
+def test_an_empty_rerun_clears_its_partition(spark, scratch):
+    path = os.path.join(scratch, "alerts")
+    rows = spark.createDataFrame([(1,)], "v int")
+    replace_value(rows, path, "day", "2024-06-29")
+    replace_value(rows, path, "day", "2024-06-30")
+    replace_value(rows.limit(0), path, "day", "2024-06-30")
+    assert [str(r.day) for r in read_stored(spark, path).collect()] == ["2024-06-29"]
+
+
+def test_components_of_a_chain_and_of_a_star(spark):
+    chain = [(k, k + 1) for k in range(1, 60)]
+    star = [(100, k) for k in range(101, 160)]
+    edges = spark.createDataFrame(chain + star + [(7, 7), (None, 8)], "src long, dst long")
+    found = {r.vertex: r.component for r in connected_components(edges).collect()}
+    assert found == {**{k: 1 for k in range(1, 61)}, **{k: 100 for k in range(100, 160)}}

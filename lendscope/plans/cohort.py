@@ -85,9 +85,12 @@ def due_cohort_by_app(bill_sub: DataFrame, bill: DataFrame, user_identity: DataF
 
 
 def collections_recovery(bill_sub: DataFrame, bill: DataFrame, spark: SparkSession,
-                         month="2024-06-01") -> DataFrame:
+                         month="2024-06-01", borrower_app: DataFrame | None = None) -> DataFrame:
     """Money recovered per settlement day from overdue instalments, against the cohort's unpaid amount.
 
+    With ``borrower_app`` (user_id, app_name) the rows are split by app, and
+    instalments of borrowers that it lacks are left out.
+
     One scan and one join feed both sides: every flagged instalment becomes
     up to two events, one on its due day (cohort) and one on its settlement
     day (recovery), and a single aggregation per (day, flag) computes both.
@@ -98,13 +101,18 @@ def collections_recovery(bill_sub: DataFrame, bill: DataFrame, spark: SparkSessi
     due_in = _in_range("due_at", start, end)
     recovered = (F.col("overdue_days") > 0) & _in_range("finished_at", start, end)
     rows = _with_flag(cur.where(due_in | recovered), bill)
+    keys = ["day", "is_first_success_loan"]
+    spine = with_segments(day_range(spark, start, end), "is_first_success_loan", FLAGS)
+    if borrower_app is not None:
+        rows = rows.join(borrower_app, "user_id", "inner")
+        keys = [*keys, "app_name"]
+        spine = with_segments(spine, "app_name", APPS)
     events = rows.select("*", F.explode(F.array(
         F.struct(F.lit("due").alias("kind"), utc_day("due_at").alias("day"), due_in.alias("keep")),
         F.struct(F.lit("recovered").alias("kind"), utc_day("finished_at").alias("day"), recovered.alias("keep"))
     )).alias("_e")).where("_e.keep").select("*", F.col("_e.kind").alias("kind"), F.col("_e.day").alias("day"))
     is_due, is_rec = F.col("kind") == "due", F.col("kind") == "recovered"
     on_time = F.coalesce(F.col("finished_at") <= F.col("due_at"), F.lit(False))
-    keys = ["day", "is_first_success_loan"]
     agg = events.groupBy(*keys).agg(
         F.count_if(is_due).alias("bills_due"),
         F.count_if(is_due & on_time).alias("on_time_count"),
@@ -112,7 +120,6 @@ def collections_recovery(bill_sub: DataFrame, bill: DataFrame, spark: SparkSessi
         F.sum(F.when(is_due & on_time, paid_total()).otherwise(F.lit(0))).alias("_s2"),
         F.count_if(is_rec).alias("bomber_num"),
         F.sum(F.when(is_rec, trunc_scaled(paid_total())).otherwise(F.lit(0))).alias("bomber_repay_amount"))
-    spine = with_segments(day_range(spark, start, end), "is_first_success_loan", FLAGS)
     out = spine.join(agg, keys, "left")
     z = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
          ("bills_due", "on_time_count", "bomber_num", "bomber_repay_amount")}
@@ -141,3 +148,9 @@ def run_due_cohort_by_app(spark: SparkSession, source_dir: str, month="2024-06-0
 def run_collections_recovery(spark: SparkSession, source_dir: str, month="2024-06-01") -> DataFrame:
     t = Tables(spark, source_dir)
     return collections_recovery(t.bill_sub, t.bill, spark, month)
+
+
+def run_collections_recovery_by_app(spark: SparkSession, source_dir: str, month="2024-06-01") -> DataFrame:
+    """Collections recovery split by the app of the borrower's first identity record."""
+    t = Tables(spark, source_dir)
+    return collections_recovery(t.bill_sub, t.bill, spark, month, identity_app(t.user_identity))

@@ -163,6 +163,22 @@ def funnel_rates(daily: DataFrame, month="2024-06-01") -> DataFrame:
         ("remit_rate", "remit_num", "application_num")])).orderBy("day", "app_name")
 
 
+def funnel_all_apps(cohort: DataFrame, app: str = "all") -> DataFrame:
+    """Registration funnel per day over all apps or one of them; ``cohort`` has the counts per day and app.
+
+    The payout rate divides by applicants.
+    """
+    if app != "all" and app not in APPS:
+        raise ValueError(f"app must be 'all' or one of {APPS}, not {app!r}")
+    rows = cohort if app == "all" else cohort.where(F.col("app_name") == app)
+    measures = ["register_num", "auth_num", "application_pepolenum", "remit_num"]
+    counts = rows.groupBy("day").agg(*[F.sum(m).alias(m) for m in measures])
+    return counts.select("day", *measures, *_rates([
+        ("auth_rate", "auth_num", "register_num"),
+        ("app_rate", "application_pepolenum", "register_num"),
+        ("remit_rate", "remit_num", "application_pepolenum")])).orderBy("day")
+
+
 def channel_funnel(user_account: DataFrame, user_identity: DataFrame, application: DataFrame,
                    bill: DataFrame) -> DataFrame:
     """Accounts per registration month and channel; identified, applied and funded among them."""
@@ -208,5 +224,10 @@ def run_funnel_rates(spark: SparkSession, source_dir: str, month="2024-06-01") -
     return funnel_rates(daily, m)
 
 
+def run_funnel_all_apps(spark: SparkSession, source_dir: str, month="2024-06-01", app: str = "all") -> DataFrame:
+    start = as_date(month)
+    return funnel_all_apps(funnel_cohort(*_t(spark, source_dir), spark, start, next_month(start)), app)
+
+
 def run_channel_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return channel_funnel(*_t(spark, source_dir))

@@ -9,7 +9,7 @@ Everything stays in built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -23,6 +23,7 @@ MAX_RAW_PHONE = 50
 MAX_CONTENT = 512
 PHONE_DIGITS = (10, 15)
 PREVIEW_ROWS = 10
+DETAIL_PAGE_SIZE = 50
 
 REPORT_SCHEMA = StructType([
     StructField("code", StringType()), StructField("error", StringType()),
@@ -116,6 +117,33 @@ def traffic_flag(reports: DataFrame, spark: SparkSession, start="2024-06-01", en
                       ((v > 0) | (m > 0)).alias("has_traffic")).orderBy("day")
 
 
+def delivery_detail(reports: DataFrame, account: str = "", day="", page_no: int | str = "") -> DataFrame:
+    """Reports of each account and day, newest first, in pages of 50; empty parameters choose everything.
+
+    Places are counted in two steps, so that a busy day is never sorted in
+    one task: reports are numbered within their report minute, and minutes
+    are placed by the running total of the minutes after them.
+    """
+    rows = reports.where(F.col("report_time").isNotNull()).withColumn("day", utc_day("report_time"))
+    if account:
+        rows = rows.where(F.col("account") == account)
+    if day:
+        rows = rows.where(F.col("day") == F.lit(as_date(day)))
+    whole_day = Window.partitionBy("account", "day")
+    earlier_pages = whole_day.orderBy(F.desc("report_time")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (rows.groupBy("account", "day", "report_time").agg(F.count(F.lit(1)).alias("_n"))
+                   .select(F.col("account").alias("_account"), F.col("report_time").alias("_minute"),
+                           F.sum("_n").over(whole_day).alias("total_count"),
+                           F.coalesce(F.sum("_n").over(earlier_pages), F.lit(0)).alias("_before")))
+    within = Window.partitionBy("account", "report_time").orderBy(F.asc_nulls_last("msgid"), F.asc_nulls_last("status"))
+    placed = rows.withColumn("_place", F.row_number().over(within)).join(
+        minutes, F.col("account").eqNullSafe(F.col("_account")) & (F.col("report_time") == F.col("_minute")))
+    number = F.floor((F.col("_before") + F.col("_place") - 1) / DETAIL_PAGE_SIZE).cast("int") + 1
+    out = placed.select("account", "day", number.alias("page"), "total_count", "msgid", "mobile", "operator",
+                        "status", "report_time")
+    return out.where(F.col("page") == int(page_no)) if page_no else out
+
+
 # ------------------------------------------------------------ inbound replies
 
 def inbound_replies(landed_line: DataFrame) -> DataFrame:
@@ -219,6 +247,10 @@ def run_delivery_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_reports(_ll(spark, source_dir))
 
 
+def run_delivery_detail(spark: SparkSession, source_dir: str, account: str = "", day="", page_no="") -> DataFrame:
+    return delivery_detail(delivery_reports(_ll(spark, source_dir)), account, day, page_no)
+
+
 def run_delivery_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_status_counts(delivery_reports(_ll(spark, source_dir)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import id_time, month_start, normalise_phone, utc_day
 from lendscope.operators.core import page, page_after, total_pages, total_rows
-from lendscope.plans.landed import DELIVERED, delivery_reports
+from lendscope.plans.landed import DELIVERED, delivery_reports, report_rows
 from lendscope.sources.tables import Tables
 
 LOG_PAGE_SIZE = 20
@@ -119,17 +119,19 @@ def message_reach_approx(log: DataFrame, relative_error: float = 0.01) -> DataFr
 def message_delivery_funnel(log: DataFrame, reports: DataFrame) -> DataFrame:
     """Per operator and send day: sent, accepted, reported back and delivered messages.
 
-    Reports are reduced to one row per msgid before joining, so a message
-    reported many times still joins to a single row.
+    ``reports`` may hold repeats: they are reduced to one row per msgid.  Only
+    messages with an id meet them, so those without one never share a join key.
     """
     per_msg = reports.groupBy("msgid").agg(F.max(F.col("status") == DELIVERED).alias("_delivered"))
-    sends = with_reply(log.select("op_id", "created_at", "statu"))
-    joined = sends.join(per_msg, sends["msg_id"] == per_msg["msgid"], "left")
-    agg = joined.groupBy("op_id", utc_day("created_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("sent"),
-        F.count_if("accepted").alias("accepted"),
-        F.count_if(F.col("msgid").isNotNull()).alias("reported"),
-        F.count_if(F.coalesce(F.col("_delivered"), F.lit(False))).alias("delivered"))
+    sends = with_reply(log.select("op_id", "created_at", "statu")).withColumn("day", utc_day("created_at"))
+    none = F.lit(0).cast("bigint")
+    sent = sends.groupBy("op_id", "day").agg(F.count(F.lit(1)).alias("sent"), F.count_if("accepted").alias("accepted"))
+    known = sends.where(F.col("msg_id").isNotNull()).select("op_id", "day", "msg_id")
+    found = known.join(per_msg, known["msg_id"] == per_msg["msgid"]).groupBy("op_id", "day").agg(
+        F.count(F.lit(1)).alias("reported"), F.count_if("_delivered").alias("delivered"))
+    both = (sent.withColumns({"reported": none, "delivered": none})
+                .unionByName(found.withColumns({"sent": none, "accepted": none})))
+    agg = both.groupBy("op_id", "day").agg(*[F.sum(c).alias(c) for c in ("sent", "accepted", "reported", "delivered")])
     rate = F.when(F.col("accepted") == 0, F.lit(0.0)).otherwise(
         F.col("delivered").cast("double") / F.col("accepted").cast("double"))
     return agg.withColumn("delivery_rate", rate).orderBy("op_id", "day")
@@ -142,11 +144,10 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
     Messages are first reduced to (operator, day, phone) with their count and
     first and last send time, so a number messaged very often (the seed
     number) is one row per operator and day before any join.  For one such
-    group the union of the windows (t, t + 7 days] is (first, last + 7 days];
-    it touches at most 8 calendar days, so the range condition becomes an
-    equi-join on (account, day) with a fan-out of at most 8 per group.
-    Applications and loans are reduced to one row per (user, kind, day) and
-    joined together in that single equi-join.
+    group the union of the windows (t, t + 7 days] is (first, last + 7 days].
+    Applications and loans, which are far fewer than messages, are spread
+    over the send days whose window they may fall into and reduced to one row
+    per account and send day, so one equi-join without any copying remains.
     """
     counts = log.groupBy("op_id", utc_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
     per_phone = (log.select("op_id", utc_day("created_at").alias("day"), "created_at",
@@ -162,18 +163,25 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
              .unionByName(bill.select("user_id", "created_at", F.lit("funded").alias("kind")))
              .groupBy("user_id", "kind", utc_day("created_at").alias("fact_day"))
              .agg(F.min("created_at").alias("f_first"), F.max("created_at").alias("f_last")))
-    window_end = F.col("t_last") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS")
-    candidates = reached.withColumn("fact_day", F.explode(F.sequence(
-        F.col("day"), F.date_add("day", CONVERSION_DAYS))))
-    hit = (F.when(F.col("fact_day") == F.col("day"), F.col("f_last") > F.col("t_first"))
-            .when(F.col("fact_day") < F.date_add("day", CONVERSION_DAYS), F.lit(True))
-            .otherwise(F.col("f_first") <= window_end))
-    # Left join: every reached account keeps its candidate rows, so reach and
-    # conversions come out of one aggregation over one join.
-    per_user = (candidates.join(facts, ["user_id", "fact_day"], "left")
-                .groupBy("op_id", "day", "user_id")
-                .agg(F.max(F.coalesce(hit & (F.col("kind") == "applied"), F.lit(False))).alias("_applied"),
-                     F.max(F.coalesce(hit & (F.col("kind") == "funded"), F.lit(False))).alias("_funded")))
+    spread = (facts.withColumn("_later", F.explode(F.sequence(F.lit(0), F.lit(CONVERSION_DAYS))))
+                   .withColumn("day", F.date_sub("fact_day", F.col("_later"))))
+
+    def times(kind: str) -> list:
+        of_kind = F.col("kind") == kind
+        inside = (F.col("_later") > 0) & (F.col("_later") < CONVERSION_DAYS)
+        return [F.max(F.when(of_kind & (F.col("_later") == 0), F.col("f_last"))).alias(f"{kind}_same_day"),
+                F.max(of_kind & inside).alias(f"{kind}_inside"),
+                F.min(F.when(of_kind & (F.col("_later") == CONVERSION_DAYS), F.col("f_first"))).alias(f"{kind}_last_day")]
+
+    def hit(kind: str) -> F.Column:
+        window_end = F.col("t_last") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS")
+        return (F.coalesce(F.col(f"{kind}_same_day") > F.col("t_first"), F.lit(False))
+                | F.coalesce(f"{kind}_inside", F.lit(False))
+                | F.coalesce(F.col(f"{kind}_last_day") <= window_end, F.lit(False)))
+
+    per_day = spread.groupBy("user_id", "day").agg(*times("applied"), *times("funded"))
+    per_user = (reached.join(per_day, ["user_id", "day"], "left")
+                       .select("op_id", "day", hit("applied").alias("_applied"), hit("funded").alias("_funded")))
     converted = per_user.groupBy("op_id", "day").agg(
         F.count(F.lit(1)).alias("reached_users"),
         F.count_if("_applied").alias("applied_users"), F.count_if("_funded").alias("funded_users"))
@@ -213,7 +221,7 @@ def run_message_reach_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_message_delivery_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return message_delivery_funnel(t.sendmessage_log, delivery_reports(t.landed_line))
+    return message_delivery_funnel(t.sendmessage_log, report_rows(t.landed_line))
 
 
 def run_campaign_conversion(spark: SparkSession, source_dir: str) -> DataFrame:

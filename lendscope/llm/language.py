@@ -141,7 +141,8 @@ def learn(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Language
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
     share = labelled.groupBy("lang").agg((F.lit(float(sample_documents)) / F.count(F.lit(1))).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(share, "lang").where(place < F.col("share")).select("lang", "text")
+    # One row per language, less than the model itself has; so texts are sampled where they are read.
+    sample = labelled.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", "text")
     counts = (sample.mapInArrow(_count_grams, "lang string, gram long, n long")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     return fit(counts) if len(counts) else None

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import normalise_phone, utc_day
+from lendscope.functions.columns import month_start, normalise_phone, utc_day
 from lendscope.operators.core import order_key
 from lendscope.plans.landed import inbound_replies
 from lendscope.sources.tables import Tables
@@ -76,3 +76,19 @@ def reply_attribution(log: DataFrame, replies: DataFrame) -> DataFrame:
 def run_reply_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return reply_attribution(t.sendmessage_log, inbound_replies(t.landed_line))
+
+
+def inbound_optout(log: DataFrame, replies: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per operator, month and account: the phone that asked to stop after a message, and when it first did."""
+    # A phone of zeros only has no digits left before its prefix, so it names nobody.
+    asks = replies.where(F.col("msg").rlike(r"(?i)^\s*(stop|berhenti)\s*$") & (F.col("mobile") != "62"))
+    stops = (attribute_replies(log, asks).where(F.col("op_id").isNotNull())
+             .groupBy("op_id", month_start("replied_at").alias("month"), "phone")
+             .agg(F.min("replied_at").alias("first_stop_at")))
+    owners = accounts.select(F.col("id").alias("user_id"), normalise_phone("mobile_no").alias("phone"))
+    return stops.join(owners, "phone").select("op_id", "month", "user_id", "phone", "first_stop_at")
+
+
+def run_inbound_optout(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return inbound_optout(t.sendmessage_log, inbound_replies(t.landed_line), t.user_account)

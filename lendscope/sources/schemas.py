@@ -37,4 +37,5 @@ SCHEMAS = {
                        "themoment timestamp, balance decimal(17,6), created_at timestamp",
     "landed_line": "line_id bigint, file_name string, file_kind string, line_no int, line string, "
                    "landed_at timestamp",
+    "collector_assignment": "assignment_id bigint, bill_sub_id bigint, collector_id bigint, assigned_at timestamp",
 }

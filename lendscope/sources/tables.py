@@ -14,7 +14,7 @@ from lendscope.sources.schemas import SCHEMAS
 LENDING_TABLES = (
     "user_account", "user_identity", "user_detail", "application", "bill",
     "bill_sub", "remittance", "repayment_history", "login_log",
-    "sendmessage_log", "balance_reading", "landed_line",
+    "sendmessage_log", "balance_reading", "landed_line", "collector_assignment",
 )
 
 # Tables open to condition-based search, in the order the search form lists them.

@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ("user_account", "user_identity", "user_detail", "application", "bill", "bill_sub", "remittance",
-          "repayment_history", "login_log", "sendmessage_log", "balance_reading", "landed_line")
+          "repayment_history", "login_log", "sendmessage_log", "balance_reading", "landed_line",
+          "collector_assignment")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -18,7 +18,7 @@ from lendscope.sources.tables import Tables
 
 #: Bucket, first and last day past due; the last bucket has no end.
 BUCKETS = [("1-3", 1, 3), ("4-15", 4, 15), ("16-30", 16, 30), ("31+", 31, None)]
-_MOMENT = F.expr("INTERVAL 1 MICROSECOND")
+_MOMENT = "INTERVAL 1 MICROSECOND"
 
 
 def _months(first: Column, last: Column, start: dt.date, end: dt.date) -> Column:
@@ -44,7 +44,7 @@ def collections_curve_by_dpd(bill_sub: DataFrame, start="2023-07-01", end="2024-
                       for name, a, b in BUCKETS])
     stays = (state.select("*", F.inline(spans)).withColumn("left_at", F.least("upto", "finished_at"))
                   .where(F.col("left_at").isNull() | (F.col("after") < F.col("left_at"))))
-    rows = stays.select("*", _months(month_start(F.col("after") + _MOMENT), month_start("left_at"), start, end)
+    rows = stays.select("*", _months(month_start(F.col("after") + F.expr(_MOMENT)), month_start("left_at"), start, end)
                         .alias("month"))
     recovered = (F.col("finished_at") == F.col("left_at")) & (month_start("finished_at") == F.col("month"))
     sums = rows.groupBy("month", "bucket").agg(
@@ -67,7 +67,7 @@ def delinquency_roll_rates(bill_sub: DataFrame, start="2023-07-01", end="2024-07
     start, end = as_date(start), as_date(end)
     state = current_state(bill_sub.select("id", "updated_at", "principal", "created_at", "due_at", "finished_at"))
     opened = F.add_months(month_start("created_at"), 1)
-    rows = state.select("*", _months(opened, month_start(F.col("finished_at") - _MOMENT), start, end).alias("month"))
+    rows = state.select("*", _months(opened, month_start(F.col("finished_at") - F.expr(_MOMENT)), start, end).alias("month"))
     moves = rows.select("month", "principal", _state_at(F.col("month").cast("timestamp")).alias("from_state"),
                         _state_at(F.add_months("month", 1).cast("timestamp")).alias("to_state"))
     sums = moves.groupBy("month", "from_state", "to_state").agg(F.count(F.lit(1)).alias("instalments"),

@@ -3,8 +3,8 @@
 Every document is cut at multiples of the window; these full windows are
 sequences as they are.  What is left of each document (its rest, shorter than
 a window) is dealt out over shards of bounded size.  In a shard an inverted
-index with BM25 weights answers each seed rest with its nearest unused
-neighbours, which fill the seed's window one by one; the last one is cut to
+index with BM25 weights answers each seed rest, by all of its token ids, with
+its nearest unused neighbours, which fill the seed's window one by one; the last one is cut to
 fit and its remainder stays available.  So only the last sequence of a shard
 can need padding.
 """
@@ -26,8 +26,11 @@ from lendscope.llm.tokens import encoder, slices
 
 WINDOW = 1024
 SHARD_TOKENS = 1 << 20
-QUERY_TERMS = 12
 K1, B = 1.2, 0.75
+#: The most frequent token ids are scored from full rows with this many weights in all, others from lists.
+COMMON_WEIGHTS = 1 << 21
+#: Scores that are worked out ahead, over all seeds and rests.
+SCORES = 1 << 18
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -76,7 +79,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fill(lengths: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of (rest, start in the rest, length), each filled up to ``window`` while rests remain.
 
-    ``neighbours(seed, left)`` lists unused rests, the nearest first; ``left``
+    ``neighbours(seed, left)`` gives unused rests, the nearest first; ``left``
     is what each rest still has to place.
     """
     left = lengths.copy()
@@ -95,19 +98,21 @@ def _fill(lengths: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[i
         place(seed)
         while room and left.any():
             near = neighbours(seed, left)
-            for k in near:
-                if left[k] <= room:
+            fits = near[left[near] <= room]
+            while len(fits):
+                whole = int(np.searchsorted(np.cumsum(left[fits]), room, "right"))
+                for k in fits[:whole].tolist():
                     place(k)
-                if not room:
-                    break
+                fits = fits[whole:]
+                fits = fits[left[fits] <= room]
             if room:  # nothing more fits whole: the nearest one that is left is cut
-                rest = [k for k in near if left[k]]
-                if rest:
-                    place(rest[0])
+                rest = near[left[near] > 0]
+                if len(rest):
+                    place(int(rest[0]))
         yield row
 
 
-def _pack(texts: dict[int, int], total: int, mean: float, window: int, query_terms: int):
+def _pack(texts: dict[int, int], total: int, mean: float, window: int):
     """Pack one shard; ``texts`` says in how many of all ``total`` rests a token id occurs."""
     idf = np.zeros(max(texts, default=0) + 1)
     for term, count in texts.items():
@@ -122,18 +127,43 @@ def _pack(texts: dict[int, int], total: int, mean: float, window: int, query_ter
         by_text = np.searchsorted(text, np.arange(len(ids) + 1))
         order = np.argsort(term, kind="stable")
         listed, listed_weight, sorted_terms = text[order], weight[order], term[order]
+        known, begins, occurs = np.unique(sorted_terms, return_index=True, return_counts=True)
+        common = np.zeros(len(known), bool)
+        common[np.argsort(-occurs, kind="stable")[:COMMON_WEIGHTS // max(len(ids), 1)]] = True
+        place = np.searchsorted(known, term)
+        row = np.cumsum(common) - 1
+        rows_of_common = np.zeros((int(common.sum()), len(ids)))
+        frequent = common[place]
+        rows_of_common[row[place[frequent]], text[frequent]] = weight[frequent]
         by_length = np.argsort(-lengths, kind="stable")
-
-        def neighbours(seed: int, left: np.ndarray) -> list[int]:
-            own = term[by_text[seed]:by_text[seed + 1]]
-            query = own[np.argsort(-idf[own], kind="stable")[:query_terms]]
-            score = np.zeros(len(left))
-            for a, b in zip(np.searchsorted(sorted_terms, query), np.searchsorted(sorted_terms, query, "right")):
-                score[listed[a:b]] += listed_weight[a:b]
+        rank = np.argsort(by_length)
+
+        scores: dict[int, np.ndarray] = {}
+
+        def score_common(seed: int, left: np.ndarray) -> np.ndarray:
+            """What common ids add to each rest's score, worked out for the next few seeds at once."""
+            if seed not in scores:
+                scores.clear()
+                at = int(rank[seed])
+                later = by_length[at + 1:][left[by_length[at + 1:]] > 0]
+                seeds = [seed, *later[:SCORES // len(ids)].tolist()]
+                asked = np.zeros((len(seeds), len(rows_of_common)))
+                for k, i in enumerate(seeds):
+                    own = place[by_text[i]:by_text[i + 1]]
+                    asked[k, row[own[common[own]]]] = 1
+                scores.update(zip(seeds, asked @ rows_of_common))
+            return scores[seed].copy()
+
+        def neighbours(seed: int, left: np.ndarray) -> np.ndarray:
+            own = place[by_text[seed]:by_text[seed + 1]]
+            score = score_common(seed, left)
+            rare = own[~common[own] & (occurs[own] > 1)]  # an id that only the seed has finds no other
+            for a, n in zip(begins[rare].tolist(), occurs[rare].tolist()):
+                score[listed[a:a + n]] += listed_weight[a:a + n]
             near = np.flatnonzero((score > 0) & (left > 0))
             if len(near):
-                return near[np.argsort(-score[near], kind="stable")].tolist()
-            return by_length[left[by_length] > 0].tolist()  # no token in common with any
+                return near[np.argsort(-score[near], kind="stable")]
+            return by_length[left[by_length] > 0]  # no token in common with any
 
         shard = table["shard"][0].as_py() if len(ids) else 0
         doc_id, start, tokens = (table[c].to_pylist() for c in ("doc_id", "start", "doc_tokens"))
@@ -149,8 +179,7 @@ def _pack(texts: dict[int, int], total: int, mean: float, window: int, query_ter
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS,
-                   query_terms: int = QUERY_TERMS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of ``window`` tokens; one row per piece.
 
     Columns: doc_id, start (ids of the document before the piece), length,
@@ -175,7 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     shards = max(1, round(tokens / shard_tokens))
     packed = (rests.withColumn("shard", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)))
                    .groupBy("shard")
-                   .applyInArrow(_pack(texts, total, tokens / max(total, 1), window, query_terms), _PIECE))
+                   .applyInArrow(_pack(texts, total, tokens / max(total, 1), window), _PIECE))
     return full.unionByName(packed)
 
 

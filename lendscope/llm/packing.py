@@ -2,7 +2,9 @@
 
 Every document is cut at multiples of the window; these full windows are
 sequences as they are.  What is left of each document (its rest, shorter than
-a window) is dealt out over shards of bounded size.  In a shard an inverted
+a window) is dealt out over shards of bounded size: rests are ordered by
+MinHashes of their token ids, and this order is cut into shards, so that rests
+with much in common mostly meet, however many shards there are.  In a shard an inverted
 index with BM25 weights answers each seed rest, by all of its token ids, with
 its nearest unused neighbours, which fill the seed's window one by one; the last one is cut to
 fit and its remainder stays available.  So only the last sequence of a shard
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.storage import read_table, stored
@@ -32,6 +34,9 @@ COMMON_WEIGHTS = 1 << 21
 #: Scores that are worked out ahead, over all seeds and rests.
 SCORES = 1 << 18
 
+#: Rests are ordered by this many MinHashes; the later ones order those that agree on the first.
+MINHASHES = 4
+
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -39,6 +44,20 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 
+def _contents(rests: list[np.ndarray]) -> list[bytes]:
+    """The MinHashes of each rest's token ids, as bytes that sort like them."""
+    if not rests:
+        return []
+    ids = np.concatenate(rests).astype(np.uint64)
+    begins = np.cumsum([0, *map(len, rests[:-1])])
+    least = np.empty((len(rests), MINHASHES), ">u4")
+    for k in range(MINHASHES):
+        mixed = (ids + np.uint64(k + 1 << 32)) * np.uint64(0xFF51AFD7ED558CCD)
+        mixed = (mixed ^ mixed >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
+        least[:, k] = np.minimum.reduceat(mixed >> np.uint64(32), begins)
+    return [row.tobytes() for row in least]
+
+
 def _cut(tokenizer: str, window: int):
     """Full windows as finished pieces; the rest of each document with its ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,21 +65,48 @@ def _cut(tokenizer: str, window: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, ends = encoder(tokenizer).encode_documents(part["text"])
-                rows, begin = [], 0
+                rows, rests, begin = [], [], 0
                 for doc_id, end in zip(part["doc_id"].to_pylist(), ends.tolist()):
                     for at in range(begin, end, window):
                         piece = ids[at:min(at + window, end)]
                         rest = len(piece) < window
+                        if rest:
+                            rests.append(piece)
                         rows.append((doc_id, at - begin, len(piece), 0 if rest else _crc(piece), end - begin,
                                      number, 0, piece.astype("<u4").tobytes() if rest else None))
                         number += 1
                     begin = end
+                contents = iter(_contents(rests))
+                columns = [*zip(*rows), [None if row[7] is None else next(contents) for row in rows]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.binary() if k == 7 else pa.int64()) for k, c in enumerate(zip(*rows))],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+                    [pa.array(c, pa.binary() if k >= 7 else pa.int64()) for k, c in enumerate(columns)],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids", "content"])
     return run
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each rest the task's number and the tokens of the rests before it in the task."""
+    part, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        length = batch["length"].to_numpy()
+        ends = before + np.cumsum(length)
+        yield pa.record_batch({"sequence_id": batch["sequence_id"], "length": batch["length"],
+                               "part": pa.array(np.full(len(length), part, np.int64)), "before": pa.array(ends - length)})
+        before = int(ends[-1]) if len(ends) else before
+
+
+def deal(rests: DataFrame, shard_tokens: int) -> DataFrame:
+    """(sequence_id, shard) of ``rests`` (sequence_id, length, content): their order by content in even cuts."""
+    ordered = rests.repartitionByRange("content", "sequence_id").sortWithinPartitions("content", "sequence_id")
+    placed = stored(ordered.mapInArrow(_add_up, "sequence_id long, length long, part long, before long"), "rest-order")
+    # One row per task: their running total is a small job.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (placed.groupBy("part").agg(F.sum("length").alias("n"))
+                    .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("skipped")))
+    at = F.col("skipped") + F.col("before")
+    return placed.join(totals, "part").select("sequence_id", F.floor(at / F.lit(shard_tokens)).alias("shard"))
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, term, occurrences) of every distinct token id in every text, ordered by text and term."""
     ids = [np.frombuffer(t.as_py(), "<u4") for t in texts]
@@ -189,12 +235,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     empty table gives no pieces.  Other columns are not read.
 
     A shard holds about ``shard_tokens`` tokens, whatever the table's size.
+    Neighbours are sought within a shard; related rests may still be parted,
+    the less often the more token ids they share.
     How many texts a token id occurs in is counted over all rests; that list
     is bounded by the vocabulary.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    cut = stored(rows.mapInArrow(_cut(tokenizer, window), f"{_PIECE}, ids binary"), "token-windows")
-    full = cut.where(F.col("ids").isNull()).withColumn("sequence_id", F.col("sequence_id") * 2).drop("ids")
+    cut = stored(rows.mapInArrow(_cut(tokenizer, window), f"{_PIECE}, ids binary, content binary"), "token-windows")
+    full = cut.where(F.col("ids").isNull()).withColumn("sequence_id", F.col("sequence_id") * 2).drop("ids", "content")
     rests = cut.where(F.col("ids").isNotNull())
 
     total, tokens = rests.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
@@ -202,7 +250,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
                   .groupBy("term").agg(F.sum("texts").alias("texts")))
     texts = {r.term: r.texts for r in terms.collect()}
     shards = max(1, round(tokens / shard_tokens))
-    packed = (rests.withColumn("shard", F.pmod(F.xxhash64("sequence_id"), F.lit(shards)))
+    dealt = stored(deal(rests.select("sequence_id", "length", "content"), max(1, -(-tokens // shards))), "rest-shards")
+    packed = (rests.drop("content").join(dealt, "sequence_id")
                    .groupBy("shard")
                    .applyInArrow(_pack(texts, total, tokens / max(total, 1), window), _PIECE))
     return full.unionByName(packed)

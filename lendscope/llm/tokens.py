@@ -3,8 +3,9 @@
 Byte-level BPE never merges across the boundary before a space or line feed
 that stands between two other characters.  Texts are therefore cut there with
 Arrow, each distinct word is encoded once by the tokenizers library, and the
-ids of a text are gathered from its words.  Texts with runs of white space, and
-tokenizers of another kind, are encoded whole.
+ids of a text are gathered from its words.  Texts with runs of white space or
+with one of the tokenizer's added tokens, and tokenizers of another kind, are
+encoded whole.
 """
 
 from __future__ import annotations
@@ -50,11 +51,12 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         spec = json.loads(self._tokenizer.to_str())
+        self._added = [t["content"] for t in spec.get("added_tokens") or []]
         splitter = spec.get("pre_tokenizer") or {}
         self._by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex")
-                         and not splitter.get("add_prefix_space") and spec.get("normalizer") is None)
+                         and not splitter.get("add_prefix_space") and spec.get("normalizer") is None
+                         and all(t.split() == [t] for t in self._added))
         self.vocabulary = self._tokenizer.get_vocab_size()
         # In a byte-level vocabulary one character stands for one byte.
         self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self.vocabulary)], np.int64)
@@ -97,7 +99,10 @@ class TextEncoder:
         if not self._by_word:
             ids, counts = self._encode(texts.to_pylist())
             return ids, np.cumsum(counts)
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        by_word = texts
+        for token in self._added:  # an empty text is encoded whole, below
+            by_word = pc.if_else(pc.match_substring(texts, token), "", by_word)
+        split = pc.split_pattern(pc.replace_substring(by_word, "\n", " \n"), " ")
         sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         first = np.cumsum(sizes) - sizes
         coded = split.flatten().dictionary_encode()

@@ -4,7 +4,8 @@ Paths of a host form a tree of segments.  Numbers and segments that hardly
 ever repeat become wildcards, which leaves few templates per host.  Sibling
 templates whose labels do not differ statistically are judged together.  A
 template is rejected if the smoothed share of blocked pages among its labelled
-ones exceeds one half; the labels are the pages that a rule decides.
+ones exceeds one half; the labels are the pages that a rule decides.  Without
+labels on its own host, a template is judged by those it has on other hosts.
 """
 
 from __future__ import annotations
@@ -76,9 +77,14 @@ def template_verdicts(templates: DataFrame, smoothing: float = SMOOTHING, differ
         F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - F.col("share")) > different * error)
     branches = own.join(level, ["host", "depth"]).withColumn("branch", F.when(apart, F.col("template")).otherwise("*"))
     merged = branches.groupBy("host", "depth", "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
+    pooled = own.groupBy("template").agg(F.sum("labelled").alias("n_all"), F.sum("blocked").alias("bad_all"))
     overall = templates.select(F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).scalar()
-    purity = (F.col("bad") + smoothing * F.coalesce(overall, F.lit(0.0))) / (F.col("n") + smoothing)
-    return branches.join(merged, ["host", "depth", "branch"]).select("host", "template", "depth", purity.alias("purity"))
+
+    def smoothed(bad: str, n: str) -> Column:
+        return (F.col(bad) + smoothing * F.coalesce(overall, F.lit(0.0))) / (F.col(n) + smoothing)
+
+    purity = F.when(F.col("n") > 0, smoothed("bad", "n")).otherwise(smoothed("bad_all", "n_all"))
+    return branches.join(merged, ["host", "depth", "branch"]).join(pooled, "template").select("host", "template", "depth", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:

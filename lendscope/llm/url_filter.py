@@ -1,7 +1,7 @@
 """URL verdicts from rules and, where no rule fits, from path templates.
 
-Paths of a host form a tree of segments.  Numbers and segments that hardly
-ever repeat become wildcards, which leaves few templates per host.  Sibling
+Paths of a host form a tree of segments.  Numbers become wildcards, and level by level
+so do segments with many values of similar weight under the same template.  Sibling
 templates whose labels do not differ statistically are judged together.  A
 template is rejected if the smoothed share of blocked pages among its labelled
 ones exceeds one half; the labels are the pages that a rule decides.  Without
@@ -10,7 +10,7 @@ labels on its own host, a template is judged by those it has on other hosts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.storage import read_table, stored
@@ -23,7 +23,7 @@ RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-#: A place in the path is variable if it has this many values and more than half as many values as pages.
+#: A place in the path is variable if its pages spread as widely as over this many equally frequent values.
 VARIABLE_VALUES = 20
 #: Weight of the overall share of blocked pages in a template's share, in pages.
 SMOOTHING = 5.0
@@ -53,18 +53,22 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> Column:
 
 def path_templates(shapes: DataFrame, variable_values: int = VARIABLE_VALUES) -> DataFrame:
     """``shapes`` (host, segments, pages, ...) with its template: variable segments replaced by ``*``."""
-    place = F.posexplode_outer("segments").alias("depth", "segment")
-    above = F.array_join(F.slice("segments", F.lit(1), F.coalesce("depth", F.lit(0))), "/")
-    nodes = shapes.select("host", "segments", "pages", place).withColumn("above", above)
-    seen = nodes.groupBy("host", "depth", "above").agg(F.approx_count_distinct("segment").alias("values"),
-                                                       F.sum("pages").alias("all"))
-    variable = (F.col("values") >= variable_values) & (F.col("values") * 2 > F.col("all"))
-    general = (nodes.join(seen, ["host", "depth", "above"], "left")
-                    .groupBy("host", "segments")
-                    .agg(F.array_sort(F.collect_list(F.struct("depth", F.when(variable, "*").otherwise(F.col("segment"))
-                                                              .alias("segment")))).alias("places")))
-    template = F.concat(F.lit("/"), F.array_join("places.segment", "/"))
-    return shapes.join(general.select("host", "segments", template.alias("template")), ["host", "segments"])
+    # Below a depth that fewer paths of a host reach, no place can have as many values.
+    deeper = Window.partitionBy("host").orderBy(F.desc("depth"))
+    reached = (shapes.groupBy("host", F.size("segments").alias("depth")).agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("n", F.sum("n").over(deeper)).where(F.col("n") >= variable_values))
+    found = shapes.withColumn("general", F.col("segments"))
+    for depth in range(reached.agg(F.max("depth")).first()[0] or 0):
+        found = found.withColumn("above", F.array_join(F.slice("general", 1, depth), "/"))
+        values = (found.where(F.size("segments") > depth).groupBy("host", "above", F.get("segments", F.lit(depth)))
+                       .agg(F.sum("pages").cast("double").alias("n")))
+        spread = F.sum("n") * F.sum("n") / F.sum(F.col("n") * F.col("n"))
+        variable = (values.groupBy("host", "above").agg(spread.alias("spread"))
+                          .where(F.col("spread") > variable_values - 1e-6).select("host", "above", F.lit(True).alias("variable")))
+        general = F.transform("general", lambda s, k: F.when(k == depth, "*").otherwise(s))
+        found = stored(found.join(variable, ["host", "above"], "left").withColumn(
+            "general", F.when(F.col("variable"), general).otherwise(F.col("general"))).drop("above", "variable"), "url-level")
+    return found.withColumn("template", F.concat(F.lit("/"), F.array_join("general", "/"))).drop("general")
 
 
 def template_verdicts(templates: DataFrame, smoothing: float = SMOOTHING, different: float = DIFFERENT) -> DataFrame:

@@ -22,7 +22,7 @@ KNOWN = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 ]
-#: Strings that the models judge: long runs of these characters with a digit among them.
+#: Strings that the models judge: long runs of these characters.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Least mean log-likelihood ratio per character, in bits.
@@ -140,8 +140,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESH
     rows = docs.select("doc_id", text.alias("text"))
     spans = [_of_kind(found, k) for k, (_, found) in enumerate(known_spans(F.col("text")))]
     rows = rows.withColumn("known", F.array_sort(F.concat(*spans)))
-    likely = F.filter(matches(F.col("text"), CANDIDATE),
-                      lambda s: s["match"].rlike("[0-9]") & (randomness(s["match"], ratios) > threshold))
+    likely = F.filter(matches(F.col("text"), CANDIDATE), lambda s: randomness(s["match"], ratios) > threshold)
     fresh = F.filter(likely, lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     return rows.select("doc_id", "known", F.array_sort(F.concat("known", _of_kind(fresh, len(KNOWN)))).alias("spans"))
 

@@ -1,14 +1,13 @@
-"""Repeated passages across documents, found in suffix trees that are split by prefix.
+"""Repeated passages across documents, found by fingerprints of word windows.
 
-A passage is ``WINDOW`` consecutive words.  Every suffix that may begin one is
-placed in lexical order by fingerprints of its first 4, 16 and ``WINDOW``
-words.  Spark's range partitioning cuts this order where memory asks for it,
-so frequent prefixes are split at greater depth than rare ones, and each part
-is a subtree of the suffix tree.  Walking a subtree in order, suffixes that
-agree on all ``WINDOW`` words form one of its deep internal nodes, and the
-node's smallest document keeps the passage.
+A passage is ``WINDOW`` consecutive words.  Every window that may repeat gets
+fingerprints of its first 4, 16 and ``WINDOW`` words.  Spark's range
+partitioning cuts their order where memory asks for it, so frequent beginnings
+are split further than rare ones.  Windows that agree on all fingerprints are
+taken as equal, and the smallest document keeps the passage.  No suffix tree is
+built: all passages sought have one length, so equal windows are enough.
 
-Most suffixes never reach a tree: each window has an anchor, the smallest
+Most windows are never compared: each window has an anchor, the smallest
 fingerprint among its 25-word runs, and equal windows have equal anchors.  Only
 windows whose anchor occurs in two documents can repeat.  Copies of whole
 documents are settled before: all of their windows start in the first copy.

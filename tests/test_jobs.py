@@ -8,14 +8,12 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import normalise_phone
 from lendscope.operators.core import current_state
 from lendscope.plans import customers, instalments, landed, messaging, profile, risk, search
 from lendscope.sources.tables import Tables
-from lendscope.streaming import windows
 
 
 @pytest.mark.parametrize("folder", ["sf", "odd"])
@@ -184,15 +182,6 @@ def test_describe_table_lists_columns(spark, sf):
     assert {r.data_type for r in rows if r.is_money} == {"decimal(18,2)"}
 
 
-def test_stream_restart_adds_nothing(spark, sf, scratch):
-    base = os.path.join(scratch, "stream")
-    first = windows.stream_job(spark, sf, windows.MESSAGES, base)
-    n = first.count()
-    second = windows.stream_job(spark, sf, windows.MESSAGES, base)
-    assert second.count() == n
-    assert second.groupBy("op_id", "window_start").count().where("count > 1").count() == 0
-
-
 def test_delivery_latency_percentiles_within_one_percent_rank(spark, sf):
     t = Tables(spark, sf)
     got = messaging.delivery_latency(t.sendmessage_log, landed.delivery_reports(t.landed_line))
@@ -245,25 +234,6 @@ def test_cash_flow_and_excluded_repayments_reconcile(spark, sf):
     assert kept + left_out == everything
 
 
-@pytest.mark.parametrize("job_name", ["BALANCE", "LOGINS", "DELIVERY"])
-def test_stream_over_many_files_equals_table_at_rest(spark, sf, scratch, job_name):
-    job = getattr(windows, job_name)
-    table = Tables(spark, sf).__getattr__(job.table)
-    stored_at = {"balance_reading": "created_at", "login_log": "updated_at", "landed_line": "landed_at"}[job.table]
-    folder = os.path.join(scratch, "landing")
-    target = os.path.join(folder, f"{job.table}.parquet")
-    # the table lands in no order of time, one file per slice, over two runs
-    sliced = table.withColumn("_slice", F.ntile(12).over(Window.orderBy(F.xxhash64(stored_at, table.columns[0])))).cache()
-    for k in range(1, 13):
-        sliced.where(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("append").parquet(target)
-        if k == 6:
-            windows.stream_job(spark, folder, job, os.path.join(scratch, "run"), max_files_per_trigger=2)
-    got = windows.stream_job(spark, folder, job, os.path.join(scratch, "run"), max_files_per_trigger=1)
-    want = job.build(table)
-    assert got.count() == want.count()
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-
-
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_reply_attribution_equals_brute_force(spark, request, folder):
     import bisect

@@ -7,14 +7,12 @@ days handles one row per calendar day whatever the fact volume.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import amount_due, utc_day
 from lendscope.operators.core import as_date, current_state, day_range, midnight, next_month
-from lendscope.operators.stores import insert_new_keys, read_stored
+from lendscope.plans.running_totals import RunningTotals
 from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
 
@@ -104,33 +102,10 @@ def cumulative_totals(remittance: DataFrame, repayment_history: DataFrame, bill_
     return run.where("_wanted").drop("_wanted").orderBy("day")
 
 
-def earliest_activity_day(remittance: DataFrame, repayment_history: DataFrame, bill_sub: DataFrame):
-    """Earliest UTC date of any created_at in the three money tables (a scalar)."""
-    firsts = (remittance.select(F.min("created_at").alias("t"))
-              .unionByName(repayment_history.select(F.min("created_at").alias("t")))
-              .unionByName(bill_sub.select(F.min("created_at").alias("t"))))
-    return firsts.agg(F.min(utc_day("t"))).first()[0]
-
-
 def cumulative_totals_incremental(spark: SparkSession, remittance: DataFrame, repayment_history: DataFrame,
                                   bill_sub: DataFrame, table_path: str, as_of="2024-07-01") -> DataFrame:
-    """Append cumulative totals for every completed day after the last stored one.
-
-    The stored table is unique on day: rows for days already stored are
-    skipped, so a repeated or resumed run never adds a day twice.
-    """
-    stop = as_date(as_of)
-    stored = read_stored(spark, table_path)
-    last = stored.agg(F.max("day")).first()[0] if stored is not None else None
-    first = (last + dt.timedelta(days=1)) if last is not None else \
-        earliest_activity_day(remittance, repayment_history, bill_sub)
-    if first is not None and first < stop:
-        fresh = cumulative_totals(remittance, repayment_history, bill_sub, spark, first, stop)
-        insert_new_keys(spark, fresh, table_path, ["day"])
-    stored = read_stored(spark, table_path)
-    if stored is None:
-        return cumulative_totals(remittance, repayment_history, bill_sub, spark, stop, stop)
-    return stored.select("day", "sum_remit_amount", "sum_repay_amount", "sum_due_amount").orderBy("day")
+    """Bring the stored totals up to the day before ``as_of`` from new records only; one row per day."""
+    return RunningTotals(spark, table_path).update(remittance, repayment_history, bill_sub, as_of)
 
 
 def excluded_repayments_daily(repayment_history: DataFrame, spark: SparkSession, month="2024-06-01") -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DecimalType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, TimestampNTZType, TimestampType
 
 from lendscope.operators.core import page, total_rows
 from lendscope.plans.profile import export_csv
@@ -28,6 +28,11 @@ class SearchError(ValueError):
     """A search names an unknown table or field, or a condition without bounds."""
 
 
+def _text(c: F.Column, dtype: DataType) -> F.Column:
+    """A value as the search form shows it: times to the second, decimals with all their places."""
+    return F.date_format(c, "yyyy-MM-dd HH:mm:ss") if isinstance(dtype, TimestampType) else c.cast("string")
+
+
 def condition(df: DataFrame, field: str, start: str, end: str) -> F.Column | None:
     """Predicate of one (field, start, end) condition; None when the field is empty."""
     if not field:
@@ -50,10 +55,8 @@ def condition(df: DataFrame, field: str, start: str, end: str) -> F.Column | Non
         pred = (c > typed(start[1:].strip())) if start[0] == ">" else (c < typed(start[1:].strip()))
     elif isinstance(dtype, BooleanType):
         pred = c == F.lit(start == "1")
-    elif isinstance(dtype, StringType) and not end:
-        pred = F.lower(c).contains(F.lit(start.lower()))
     elif not end:
-        pred = c >= typed(start)
+        pred = F.lower(_text(c, dtype)).contains(F.lower(F.lit(start)))
     else:
         pred = (c >= typed(start)) & (c <= typed(end))
     # A null field or an unparseable bound makes the comparison null, which a filter

@@ -139,6 +139,18 @@ def test_search_pages_cover_result(spark, sf):
     assert seen == sorted(seen, reverse=True)
 
 
+@pytest.mark.parametrize("field, start, found", [
+    ("id", "12", [12, 312]), ("amount", "5.0", [312]), ("amount", ".50", [12]), ("at", "-03-01 1", [312]), ("at", "2024-0", [12, 312]),
+    ("day", "02-29", [12]), ("flag", "1", [312]), ("name", "AÉ", [12]), ("at", "10:00:00.5", []),
+])
+def test_search_by_a_plain_start_looks_into_the_text(spark, field, start, found):
+    rows = spark.sql("""SELECT 12L AS id, 1.50BD AS amount, timestamp'2024-02-29 23:59:59' AS at, date'2024-02-29' AS day,
+                               false AS flag, 'xaéy' AS name
+                        UNION ALL SELECT 312L, 45.00BD, timestamp'2024-03-01 10:00:00.5', date'2024-03-01', true, 'aey'
+                        UNION ALL SELECT 7L, null, null, null, null, null""")
+    assert sorted(r.id for r in search.search_rows(rows, [(field, start, "")]).collect()) == found
+
+
 def test_search_contains_is_literal(spark):
     # made-up rows for the test
     df = spark.createDataFrame([(3, "50%_off"), (2, "50 off"), (1, "5X0%")], "id long, note string")

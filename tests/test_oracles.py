@@ -29,3 +29,17 @@ def test_matches_sql(spark, request, name, folder):
     path = request.getfixturevalue(folder)
     df = runner(name)(spark, path)
     assert_same(df, duck(path), oracle.load(name))
+
+
+@pytest.mark.parametrize("name, params", [
+    ("message_search", {"start": "2023-12-01", "end": "2024-01-01", "text": "Jatuh TEMPO"}),
+    ("carrier_daily_counts", {"start": "2023-12-01", "end": "2024-01-01"}),
+])
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_matches_sql_in_a_month_with_rows(spark, request, name, params, folder):
+    # The small tables have nothing in the month that these jobs take by default.
+    path = request.getfixturevalue(folder)
+    sql = oracle.load(name).replace("2024-06-01", "2023-12-01").replace("2024-07-01", "2024-01-01")
+    df = runner(name)(spark, path, **params)
+    assert not df.isEmpty()
+    assert_same(df, duck(path), sql)

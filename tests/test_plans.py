@@ -65,10 +65,16 @@ def test_current_state_is_hash_aggregated(spark, sf):
     ("instalments", "run_vintage_repayment_curve", "bill_sub"),
     ("balance", "run_balance_runway_alert", "balance_reading"),
     ("channels", "run_channel_scorecard", "user_account"),
-    ("landed", "run_landed_line_validation", "landed_line"),
     ("customers", "run_masked_contacts", "user_detail"),
 ])
 def test_single_pass_jobs_scan_each_table_once(spark, sf, module, job, table):
     mod = importlib.import_module(f"lendscope.plans.{module}")
     plan = plan_text(getattr(mod, job)(spark, sf))
     assert plan.count(f"/{table}.parquet]") == 1, (job, table)
+
+
+def test_landed_lines_are_validated_in_one_scan(spark, sf):
+    from lendscope.plans import landed
+    from lendscope.sources.tables import Tables
+    plan = plan_text(landed.landed_line_validation(Tables(spark, sf).landed_line))
+    assert plan.count("/landed_line.parquet]") == 1

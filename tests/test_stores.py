@@ -62,6 +62,23 @@ def test_cumulative_incremental_equals_one_run(spark, sf, scratch):
     assert last.sum_remit_amount == total_remit
 
 
+def test_totals_are_corrected_from_new_records_only(spark, sf, scratch):
+    t = Tables(spark, sf)
+    def known(day):
+        before = [t.remittance.where(F.col("created_at") < day), t.repayment_history.where(F.col("created_at") < day),
+                  t.bill_sub.where(F.col("updated_at") < day)]
+        return before
+    def news(start, end):
+        return [df.where(F.col(c) >= start) for df, c in zip(known(end), ("created_at", "created_at", "updated_at"))]
+    path = os.path.join(scratch, "totals")
+    cashflow.cumulative_totals_incremental(spark, *known("2023-12-01"), path, "2023-12-01")
+    # The second run is given nothing from before, but for the days that are read again.
+    got = cashflow.cumulative_totals_incremental(spark, *news("2023-11-20", "2024-03-01"), path, "2024-03-01")
+    want = cashflow.cumulative_totals(*known("2024-03-01"), spark, got.agg(F.min("day")).first()[0], "2024-03-01")
+    assert got.count() == want.count() > 200
+    assert got.exceptAll(want).isEmpty()
+
+
 def test_dpd_append_rerun_keeps_one_row_per_product(spark, sf, scratch):
     path = os.path.join(scratch, "dpd")
     bill_sub = Tables(spark, sf).bill_sub

@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType,
@@ -129,6 +129,28 @@ def gap_fill(spine: DataFrame, facts: DataFrame, keys: Sequence[str],
     return out.select(*keys, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns the rows of ``before`` into those of ``after``: the keys, change, old and new.
+
+    Both have the same columns; old and new hold those that are not keys.  Equal
+    rows cancel each other out, as often as both sides have them.  What remains
+    of a key is paired: a row on both sides has 'changed', one on a single
+    side is 'deleted' or 'inserted'.
+    """
+    others = [c for c in before.columns if c not in keys]
+    sides = before.withColumn("_n", F.lit(1)).unionByName(after.withColumn("_n", F.lit(-1)))
+    left = sides.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    rows = left.select(*keys, F.struct(*others).alias("_row"), (F.col("_n") < 0).alias("_is_new"),
+                       F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_copy"))
+    # Equal rows are gone by now, so a key has as many rows here as it has changes.
+    place = F.row_number().over(Window.partitionBy(*keys, "_is_new").orderBy(F.xxhash64("_row"), "_copy"))
+    pairs = rows.withColumn("_place", place).groupBy(*keys, "_place").agg(
+        F.first(F.when(~F.col("_is_new"), F.col("_row")), ignorenulls=True).alias("old"),
+        F.first(F.when(F.col("_is_new"), F.col("_row")), ignorenulls=True).alias("new"))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "deleted").otherwise("changed")
+    return pairs.select(*keys, change.alias("change"), "old", "new")
+
+
 def total_rows(df: DataFrame) -> Column:
     """Number of rows of ``df`` as a scalar-subquery column."""
     return df.select(F.count(F.lit(1))).scalar()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import ipaddress
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendscope.functions.columns import normalise_phone
 from lendscope.operators.stores import read_stored
 from lendscope.plans import customers, funnel, landed, logins
 from lendscope.session import store_dir
@@ -66,3 +68,30 @@ def test_one_delivery_page_is_that_page_of_the_full_result(spark, sf):
 def test_funnel_of_all_apps_is_the_sum_of_the_apps(spark, sf):
     total, *apps = ([r[1:5] for r in funnel.run_funnel_all_apps(spark, sf, app=a).collect()] for a in ("all", *funnel.APPS))
     assert total == [tuple(map(sum, zip(*rows))) for rows in zip(*apps)]
+
+
+def test_snapshot_changes_with_repeated_rows(spark):
+    from lendscope.operators.core import snapshot_changes
+    before = [(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "d"), (None, "n")]
+    after = [(1, "a"), (2, "c"), (3, None), (5, "e"), (5, "e"), (None, "m")]
+    schema = "k int, v string"
+    found = snapshot_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), ["k"]).collect()
+    assert sorted((r.k or 0, r.change, r.old and r.old.v, r.new and r.new.v) for r in found) == [
+        (0, "changed", "n", "m"), (1, "deleted", "a", None), (2, "changed", "b", "c"), (4, "deleted", "d", None),
+        (5, "inserted", None, "e"), (5, "inserted", None, "e")]
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_reach_of_any_period_from_stored_days(spark, request, scratch, folder):
+    from lendscope.plans import reach
+    log = Tables(spark, request.getfixturevalue(folder)).sendmessage_log
+    reach.update_summaries(spark, log, scratch + "/days", "2023-12-10")
+    for _ in range(2):  # a repeated run adds no day twice
+        days = reach.update_summaries(spark, log, scratch + "/days", "2024-03-01")
+    for start, end in [("2023-09-01", "2024-03-01"), ("2023-12-05", "2023-12-20")]:
+        sends = log.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+        phones = sends.select("op_id", normalise_phone("phone_number").alias("phone")).where("phone != '62'")
+        want = {r.op_id: (r.n, r.d) for r in phones.rollup("op_id").agg(F.count("*").alias("n"), F.countDistinct("phone").alias("d")).collect()}
+        got = {r.op_id: (r.messages, r.reach_estimate) for r in reach.reach_in_period(days, start, end).collect()}
+        assert got.keys() == want.keys() and len(want) > 2
+        assert all(got[k][0] == n and abs(got[k][1] - d) <= 0.05 * d for k, (n, d) in want.items())

@@ -2,10 +2,10 @@
 
 Every document is cut at multiples of the window; these full windows are
 sequences as they are.  What is left of each document (its rest, shorter than
-a window) is dealt out over shards of bounded size: rests are ordered by
-MinHashes of their token ids, and this order is cut into shards, so that rests
-with much in common mostly meet, however many shards there are.  In a shard an inverted
-index with BM25 weights answers each seed rest, by all of its token ids, with
+a window) is dealt out over shards of bounded size: rests are shuffled once into the
+order of MinHashes of their token ids, and every task cuts its part of this order into
+shards, so that rests with much in common mostly meet, however many shards there are.  In a
+shard an inverted index with BM25 weights answers each seed rest, by all of its token ids, with
 its nearest unused neighbours, which fill the seed's window one by one; the last one is cut to
 fit and its remainder stays available.  So only the last sequence of a shard
 can need padding.
@@ -20,14 +20,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.storage import read_table, stored
 from lendscope.llm.tokens import encoder, slices
 
 WINDOW = 1024
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS, SHARDS_A_TASK = 1 << 20, 4
 K1, B = 1.2, 0.75
 #: The most frequent token ids are scored from full rows with this many weights in all, others from lists.
 COMMON_WEIGHTS = 1 << 21
@@ -58,10 +58,16 @@ def _contents(rests: list[np.ndarray]) -> list[bytes]:
     return [row.tobytes() for row in least]
 
 
+def id_type(vocabulary: int) -> str:
+    """The type in which the ids of a vocabulary are stored."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def _cut(tokenizer: str, window: int):
-    """Full windows as finished pieces; the rest of each document with its ids."""
+    """Full windows as finished pieces; the rest of each document with its ids, in as many bytes as the vocabulary needs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        width = id_type(encoder(tokenizer).vocabulary)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, ends = encoder(tokenizer).encode_documents(part["text"])
@@ -73,7 +79,7 @@ def _cut(tokenizer: str, window: int):
                         if rest:
                             rests.append(piece)
                         rows.append((doc_id, at - begin, len(piece), 0 if rest else _crc(piece), end - begin,
-                                     number, 0, piece.astype("<u4").tobytes() if rest else None))
+                                     number, 0, piece.astype(width).tobytes() if rest else None))
                         number += 1
                     begin = end
                 contents = iter(_contents(rests))
@@ -84,42 +90,49 @@ def _cut(tokenizer: str, window: int):
     return run
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each rest the task's number and the tokens of the rests before it in the task."""
-    part, before = TaskContext.get().partitionId(), 0
+def in_shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
+    """The rows in tables of about ``shard_tokens`` tokens, in order; what is left at the end joins the last one if it is small."""
+    held, tokens = [], 0
     for batch in batches:
-        length = batch["length"].to_numpy()
-        ends = before + np.cumsum(length)
-        yield pa.record_batch({"sequence_id": batch["sequence_id"], "length": batch["length"],
-                               "part": pa.array(np.full(len(length), part, np.int64)), "before": pa.array(ends - length)})
-        before = int(ends[-1]) if len(ends) else before
-
-
-def deal(rests: DataFrame, shard_tokens: int) -> DataFrame:
-    """(sequence_id, shard) of ``rests`` (sequence_id, length, content): their order by content in even cuts."""
-    ordered = rests.repartitionByRange("content", "sequence_id").sortWithinPartitions("content", "sequence_id")
-    placed = stored(ordered.mapInArrow(_add_up, "sequence_id long, length long, part long, before long"), "rest-order")
-    # One row per task: their running total is a small job.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (placed.groupBy("part").agg(F.sum("length").alias("n"))
-                    .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("skipped")))
-    at = F.col("skipped") + F.col("before")
-    return placed.join(totals, "part").select("sequence_id", F.floor(at / F.lit(shard_tokens)).alias("shard"))
-
-
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum(batch["length"].to_numpy())
+        at = 0
+        while at < batch.num_rows:
+            done = int(ends[at - 1]) if at else 0
+            # Half a shard is kept back, so that no shard is smaller than that.
+            cut = int(np.searchsorted(ends, done + 3 * shard_tokens // 2 - tokens, "right"))
+            cut = max(cut, at if tokens else at + 1)
+            held.append(batch.slice(at, cut - at))
+            tokens += (int(ends[cut - 1]) if cut else 0) - done
+            at = cut
+            if at < batch.num_rows:
+                table = pa.Table.from_batches(held).combine_chunks()
+                whole = max(1, int(np.searchsorted(np.cumsum(table["length"].to_numpy()), shard_tokens, "right")))
+                yield table.slice(0, whole)
+                held = table.slice(whole).to_batches()
+                tokens = sum(sum(b["length"].to_pylist()) for b in held)
+    if tokens:
+        yield pa.Table.from_batches(held)
+
+
+def _terms(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, term, occurrences) of every distinct token id in every text, ordered by text and term."""
-    ids = [np.frombuffer(t.as_py(), "<u4") for t in texts]
     key = np.repeat(np.arange(len(ids), dtype=np.int64) << 32, [len(i) for i in ids]) | np.concatenate(ids)
     key, count = np.unique(key, return_counts=True)
     return key >> 32, key & 0xffffffff, count
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            term, count = np.unique(_terms(batch["ids"])[1], return_counts=True)
-            yield pa.record_batch({"term": pa.array(term), "texts": pa.array(count.astype(np.int64))})
+def _ids(texts: pa.Array, width: str) -> list[np.ndarray]:
+    return [np.frombuffer(t.as_py(), width) for t in texts]
+
+
+def _count_terms(width: str):
+    """In how many texts each token id occurs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                term, count = np.unique(_terms(_ids(batch["ids"], width))[1], return_counts=True)
+                yield pa.record_batch({"term": pa.array(term), "texts": pa.array(count.astype(np.int64))})
+    return run
 
 
 def _fill(lengths: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -158,17 +171,18 @@ def _fill(lengths: np.ndarray, neighbours, window: int) -> Iterator[list[tuple[i
         yield row
 
 
-def _pack(texts: dict[int, int], total: int, mean: float, window: int):
-    """Pack one shard; ``texts`` says in how many of all ``total`` rests a token id occurs."""
+def _pack(texts: dict[int, int], total: int, mean: float, window: int, shard_tokens: int, width: str):
+    """Pack the rests of a task shard by shard; ``texts`` says in how many of all ``total`` rests a token id occurs."""
     idf = np.zeros(max(texts, default=0) + 1)
     for term, count in texts.items():
         idf[term] = np.log1p((total - count + 0.5) / (count + 0.5))
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by([("sequence_id", "ascending")])
-        ids = [np.frombuffer(t.as_py(), "<u4") for t in table["ids"]]
+    def pack(table: pa.Table, first: int) -> tuple[pa.RecordBatch, int]:
+        """The pieces of a shard, with sequences numbered from ``first``, and the next free number."""
+        table = table.sort_by([("sequence_id", "ascending")])
+        ids = _ids(table["ids"], width)
         lengths = np.array([len(i) for i in ids], np.int64)
-        text, term, count = _terms(table["ids"])
+        text, term, count = _terms(ids)
         weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[text] / mean))
         by_text = np.searchsorted(text, np.arange(len(ids) + 1))
         order = np.argsort(term, kind="stable")
@@ -211,17 +225,23 @@ def _pack(texts: dict[int, int], total: int, mean: float, window: int):
                 return near[np.argsort(-score[near], kind="stable")]
             return by_length[left[by_length] > 0]  # no token in common with any
 
-        shard = table["shard"][0].as_py() if len(ids) else 0
         doc_id, start, tokens = (table[c].to_pylist() for c in ("doc_id", "start", "doc_tokens"))
         rows = []
-        for k, sequence in enumerate(_fill(lengths, neighbours, window)):
+        for k, sequence in enumerate(_fill(lengths, neighbours, window), first):
             offset = 0
             for i, at, length in sequence:
                 rows.append((doc_id[i], start[i] + at, length, _crc(ids[i][at:at + length]), tokens[i],
-                             (shard << 32 | k) * 2 + 1, offset))
+                             k * 2 + 1, offset))
                 offset += length
         names = [c.split()[0] for c in _PIECE.split(", ")]
-        return pa.table({n: pa.array([r[k] for r in rows], pa.int64()) for k, n in enumerate(names)})
+        return pa.record_batch({n: pa.array([r[c] for r in rows], pa.int64()) for c, n in enumerate(names)}), k + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = first = TaskContext.get().partitionId() << 38
+        for k, table in enumerate(in_shards(batches, shard_tokens)):
+            # The leading bits tell the task and the shard; from the 64th shard on, numbers just go on.
+            pieces, number = pack(table, max(number, first + (min(k, 63) << 32)))
+            yield pieces
     return run
 
 
@@ -245,15 +265,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     full = cut.where(F.col("ids").isNull()).withColumn("sequence_id", F.col("sequence_id") * 2).drop("ids", "content")
     rests = cut.where(F.col("ids").isNotNull())
 
+    width = id_type(encoder(tokenizer).vocabulary)
     total, tokens = rests.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
-    terms = (rests.select("ids").mapInArrow(_count_terms, "term long, texts long")
+    terms = (rests.select("ids").mapInArrow(_count_terms(width), "term long, texts long")
                   .groupBy("term").agg(F.sum("texts").alias("texts")))
     texts = {r.term: r.texts for r in terms.collect()}
-    shards = max(1, round(tokens / shard_tokens))
-    dealt = stored(deal(rests.select("sequence_id", "length", "content"), max(1, -(-tokens // shards))), "rest-shards")
-    packed = (rests.drop("content").join(dealt, "sequence_id")
-                   .groupBy("shard")
-                   .applyInArrow(_pack(texts, total, tokens / max(total, 1), window), _PIECE))
+    # Copies have the same content, so the sequence_id spreads them over tasks.
+    ordered = (rests.repartitionByRange(max(1, round(tokens / shard_tokens / SHARDS_A_TASK)), "content", "sequence_id")
+                    .sortWithinPartitions("content", "sequence_id").drop("content"))
+    packed = ordered.mapInArrow(_pack(texts, total, tokens / max(total, 1), window, shard_tokens, width), _PIECE)
     return full.unionByName(packed)
 
 

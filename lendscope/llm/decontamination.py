@@ -64,15 +64,15 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHIN
     shingles = F.array_distinct(word_shingles("text", shingle_words))
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
 
-    # Both joins are on shingle hashes; Spark broadcasts the items only if they are measured to be small.
+    # Joins on shingle hashes; Spark broadcasts the items only if they are measured to be small.
     wanted = distinct.select("item_key", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
     hits = stored(texts.select("doc_id", F.explode(shingles).alias("hash"))
-                       .join(wanted.select("hash").distinct(), "hash", "left_semi"), "benchmark-hits")
-    candidates = hits.join(sketches(distinct, containment), "hash").select("doc_id", "item_key").distinct()
-    shared = (hits.join(wanted, "hash").groupBy("doc_id", "item_key", "n")
-                  .agg(F.count_distinct("hash").alias("shared"))
-                  .where(F.col("shared") >= F.col("n") * containment))
-    verified = shared.join(candidates, ["doc_id", "item_key"], "left_semi")
+                       .join(wanted.select("hash").distinct(), "hash", "left_semi").distinct(), "benchmark-hits")
+    # Only documents that have a hash of an item's sketch are compared with the item.
+    candidates = stored(hits.join(sketches(distinct, containment), "hash").select("doc_id", "item_key").distinct(),
+                        "benchmark-candidates")
+    verified = (candidates.join(wanted, "item_key").join(hits, ["doc_id", "hash"]).groupBy("doc_id", "item_key", "n")
+                          .agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= F.col("n") * containment))
     return (verified.join(listed.select("item_key", "item_id"), "item_key")
                     .select("doc_id", "item_id", (F.col("shared") / F.col("n")).alias("containment")).distinct())
 

@@ -9,7 +9,7 @@ frequent any more, is grouped by an ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.storage import read_table, stored
@@ -47,9 +47,10 @@ def exact_duplicates(docs: DataFrame, frequent: float = FREQUENT) -> DataFrame:
                             .where(F.col("group_size") >= max(2.0, frequent * total)), "frequent-texts")
     known = digests.join(F.broadcast(winners), "digest", "left")
     settled = known.where(F.col("group_size").isNotNull())
-    same = Window.partitionBy("digest")
-    others = (known.where(F.col("group_size").isNull()).select("doc_id", "digest")
-                   .withColumns({"keep_id": F.min("doc_id").over(same), "group_size": F.count(F.lit(1)).over(same)}))
+    rest = known.where(F.col("group_size").isNull()).select("doc_id", "digest")
+    # Counted before they are shuffled, then joined, which Spark can split: a group never has to fit one task.
+    groups = rest.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    others = rest.join(groups, "digest")
     return settled.unionByName(others).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

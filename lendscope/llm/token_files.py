@@ -25,6 +25,8 @@ from lendscope.llm.storage import new_folder, read_table, stored
 from lendscope.llm.tokens import encoder, slices
 
 BLOCK_IDS = 1 << 16
+#: Text of a file in bytes, so that a reader can hold one.
+FILE_TEXT_BYTES = 256 << 20
 _MARK = b"TIDS"
 _TAIL = "<IQQQ4s"
 _TAIL_SIZE = struct.calcsize(_TAIL)
@@ -126,7 +128,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(size // FILE_TEXT_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     packed = ordered.mapInArrow(_write_blocks(tokenizer), "value binary")
     # The cast keeps the bytes as they are.
     packed.select(F.col("value").cast("string").alias("value")).write.text(path)
@@ -158,8 +162,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     found = stored(files.mapInArrow(_read_documents, "path string, doc_id long, first long, n_tokens long, "
                                                      "ids_crc32 long"), "token-index")
     # One row per file: files are large, so their running total is a small job.
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (found.groupBy("path").agg(F.sum("n_tokens").alias("n"))
+    before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
+    totals = (found.groupBy("path", number.alias("number")).agg(F.sum("n_tokens").alias("n"))
                    .select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skipped")))
     return found.join(totals, "path").select("doc_id", (F.col("skipped") + F.col("first")).alias("start"),
                                              "n_tokens", "ids_crc32")

@@ -26,16 +26,25 @@ KNOWN = [
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Least mean log-likelihood ratio per character, in bits.
-THRESHOLD = 0.5
+THRESHOLD = 1.5
 #: Learning reads about this many documents, chosen by a hash of their id.
 SAMPLE_DOCUMENTS = 4000
+#: Random strings made of each document learned from.
+DIGESTS = 4
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, match); places count characters from 0.
 
     Cutting the text at the same matches gives what lies between them, so
-    places follow from lengths.
+    places follow from running sums of lengths.  These are kept in blocks of about
+    the square root of the number of matches: a single growing array would be
+    copied for every match.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("match"))
@@ -47,10 +56,25 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda sum_, p: sum_ + F.length(p["before"]) + F.length(p["match"]))
+
+    def blocks(pairs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / size).cast("int")),
+                           lambda k: F.slice(pairs, k * size + 1, size))
+
+    def spans(blocks: Column) -> Column:
+        def placed(lengths: Column) -> Column:
+            def of_block(block: Column, k: Column) -> Column:
+                before = F.aggregate(F.slice(lengths, F.lit(1), k), F.lit(0), lambda sum_, n: sum_ + n)
+                return F.aggregate(block, F.struct(before.alias("at"), empty.alias("spans")), add, lambda acc: acc["spans"])
+            return F.flatten(F.transform(blocks, of_block))
+        return _bound(F.transform(blocks, total), placed)
+
     # The piece after the last match has none of its own.
-    spans = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), first, add, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    whole = F.filter(pairs, lambda p: p["match"].isNotNull())
+    return F.when(text.rlike(pattern), _bound(_bound(whole, blocks), spans)).otherwise(empty)
 
 
 def known_spans(text: Column) -> list[tuple[str, Column]]:
@@ -94,8 +118,8 @@ def learn(samples: DataFrame) -> list[float]:
 
 
 def randomness(string: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio per character pair."""
-    table = F.lit(ratios)
+    """Mean log-likelihood ratio per character pair; a run of one character counts as one, since rulers are no secrets."""
+    table, string = F.lit(ratios), F.regexp_replace(string, r"(.)\1{2,}", "$1")
 
     def add(acc: Column, c: Column) -> Column:
         place = F.instr(F.lit(ALPHABET), c) - 1
@@ -103,23 +127,38 @@ def randomness(string: Column, ratios: list[float]) -> Column:
         return F.struct(place.alias("last"), (acc["sum"] + ratio).alias("sum"))
 
     first = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
-    return F.aggregate(F.split(string, ""), first, add, lambda acc: acc["sum"]) / (F.length(string) - 1)
+    return F.aggregate(F.split(string, ""), first, add, lambda acc: acc["sum"]) / F.greatest(F.length(string) - 1, F.lit(1))
 
 
 def sample_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled strings of about ``documents`` documents: values of known forms, and other long words."""
+    """Labelled strings of about ``documents`` documents.
+
+    Secrets are the values of known forms and, since these are few and mostly
+    hexadecimal, the documents' digests in base 64, which are as random as keys.
+    Ordinary strings are the other words, alone and joined to names
+    as code and addresses join them.
+    """
     share = documents / max(docs.count(), 1)
     text = F.coalesce(F.col("text"), F.lit(""))
     sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    secret = F.flatten(F.array(*[F.transform(spans, lambda s: F.regexp_extract(s["match"], r"[^:=\x20\"']+$", 0))
-                                 for _, spans in known_spans(text)]))
+    known = F.flatten(F.array(*[F.transform(spans, lambda s: F.regexp_extract(s["match"], r"[^:=\x20\"']+$", 0))
+                                for _, spans in known_spans(text)]))
+    digests = F.transform(F.array(*map(F.lit, range(DIGESTS))),
+                          lambda k: F.substring(F.base64(F.unhex(F.sha2(F.concat(text, k.cast("string")), 256))), 1, 40))
     other = text
     for _, pattern, _, _ in KNOWN[:2]:
         other = F.regexp_replace(other, pattern, " ")
-    ordinary = F.regexp_extract_all(F.regexp_replace(other, "[0-9a-f]{16,}", " "),
-                                    F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
-    labelled = F.array(F.struct(secret.alias("strings"), F.lit(True).alias("secret")),
-                       F.struct(ordinary.alias("strings"), F.lit(False).alias("secret")))
+    words = F.regexp_extract_all(F.regexp_replace(other, "[0-9a-f]{16,}", " "), F.lit(r"[A-Za-z0-9+/_=-]{2,}"), F.lit(0))
+
+    def names(words: Column) -> Column:
+        def joined(k: Column) -> Column:
+            parts = F.slice(words, k * 3 + 1, 3)
+            camel = F.array_join(F.transform(parts, F.initcap), "")
+            return F.element_at(F.array(camel, F.array_join(parts, "_"), F.array_join(parts, "/"), F.array_join(parts, "-")), k % 4 + 1)
+        return F.concat(words, F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / 3).cast("int")), joined))
+
+    labelled = F.array(F.struct(F.concat(known, digests).alias("strings"), F.lit(True).alias("secret")),
+                       F.struct(_bound(words, names).alias("strings"), F.lit(False).alias("secret")))
     return (sample.select(F.explode(labelled).alias("x"))
                   .select(F.explode("x.strings").alias("string"), "x.secret"))
 
@@ -133,7 +172,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = THRESH
     """Per row of ``docs`` (doc_id, text): doc_id, and spans as an array of (start, kind, end).
 
     Known forms come as assign, access and hex; random strings that overlap
-    none of them as random.  Spans are ordered by start, then kind as listed.
+    none of them as random; only runs of 16 characters or more are judged.  Spans are ordered by start, then kind as listed.
     A null or empty text has none.
     """
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -148,17 +148,12 @@ def sample_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFr
     other = text
     for _, pattern, _, _ in KNOWN[:2]:
         other = F.regexp_replace(other, pattern, " ")
-    words = F.regexp_extract_all(F.regexp_replace(other, "[0-9a-f]{16,}", " "), F.lit(r"[A-Za-z0-9+/_=-]{2,}"), F.lit(0))
-
-    def names(words: Column) -> Column:
-        def joined(k: Column) -> Column:
-            parts = F.slice(words, k * 3 + 1, 3)
-            camel = F.array_join(F.transform(parts, F.initcap), "")
-            return F.element_at(F.array(camel, F.array_join(parts, "_"), F.array_join(parts, "/"), F.array_join(parts, "-")), k % 4 + 1)
-        return F.concat(words, F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / 3).cast("int")), joined))
-
+    other = F.regexp_replace(other, "[0-9a-f]{16,}", " ")
+    three = r"\b([A-Za-z0-9]+)[^A-Za-z0-9]+([A-Za-z0-9]+)[^A-Za-z0-9]+([A-Za-z0-9]+)"
+    names = F.concat_ws(" ", F.regexp_replace(F.initcap(other), three, "$1$2$3"), F.regexp_replace(other, three, "$1_$2/$3"))
+    ordinary = F.regexp_extract_all(F.concat_ws(" ", other, names), F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
     labelled = F.array(F.struct(F.concat(known, digests).alias("strings"), F.lit(True).alias("secret")),
-                       F.struct(_bound(words, names).alias("strings"), F.lit(False).alias("secret")))
+                       F.struct(ordinary.alias("strings"), F.lit(False).alias("secret")))
     return (sample.select(F.explode(labelled).alias("x"))
                   .select(F.explode("x.strings").alias("string"), "x.secret"))
 

@@ -150,7 +150,7 @@ def sample_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFr
         other = F.regexp_replace(other, pattern, " ")
     other = F.regexp_replace(other, "[0-9a-f]{16,}", " ")
     three = r"\b([A-Za-z0-9]+)[^A-Za-z0-9]+([A-Za-z0-9]+)[^A-Za-z0-9]+([A-Za-z0-9]+)"
-    names = F.concat_ws(" ", F.regexp_replace(F.initcap(other), three, "$1$2$3"), F.regexp_replace(other, three, "$1_$2/$3"))
+    names = F.concat_ws(" ", F.regexp_replace(F.initcap(other), three, "$1$2$3"), *[F.regexp_replace(other, three, name) for name in ("$1_$2/$3", "$1-$2-$3")])
     ordinary = F.regexp_extract_all(F.concat_ws(" ", other, names), F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
     labelled = F.array(F.struct(F.concat(known, digests).alias("strings"), F.lit(True).alias("secret")),
                        F.struct(ordinary.alias("strings"), F.lit(False).alias("secret")))

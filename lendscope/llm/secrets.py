@@ -152,10 +152,9 @@ def sample_strings(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFr
     three = r"\b([A-Za-z0-9]+)[^A-Za-z0-9]+([A-Za-z0-9]+)[^A-Za-z0-9]+([A-Za-z0-9]+)"
     names = F.concat_ws(" ", F.regexp_replace(F.initcap(other), three, "$1$2$3"), *[F.regexp_replace(other, three, name) for name in ("$1_$2/$3", "$1-$2-$3")])
     ordinary = F.regexp_extract_all(F.concat_ws(" ", other, names), F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
-    labelled = F.array(F.struct(F.concat(known, digests).alias("strings"), F.lit(True).alias("secret")),
-                       F.struct(ordinary.alias("strings"), F.lit(False).alias("secret")))
-    return (sample.select(F.explode(labelled).alias("x"))
-                  .select(F.explode("x.strings").alias("string"), "x.secret"))
+    # Exploded on their own: a label beside the array would be copied with all of it for every string.
+    return (sample.select(F.explode(F.concat(known, digests)).alias("string")).withColumn("secret", F.lit(True))
+                  .unionByName(sample.select(F.explode(ordinary).alias("string")).withColumn("secret", F.lit(False))))
 
 
 def _of_kind(spans: Column, kind: int) -> Column:

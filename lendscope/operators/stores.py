@@ -68,10 +68,10 @@ def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present.
 
-    Rows are first grouped by the partition columns, so each partition gets
-    one file per write (the partitioned stores hold aggregated rows).
+    Rows are first grouped by the partition columns, so a small partition gets
+    one file per write; Spark deals a large one out over several tasks.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
        .parquet(path))

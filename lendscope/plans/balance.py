@@ -8,12 +8,14 @@ Readings are first reduced to one row per (account, bucket) with a grouped
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import floor_time, ratio_half_up, utc_day
 from lendscope.operators.core import latest_per_key, midnight
-from lendscope.operators.stores import insert_new_keys, read_stored
+from lendscope.operators.stores import insert_new_keys, max_value, read_stored
 from lendscope.session import store_dir
 from lendscope.sources.tables import Tables
 
@@ -22,6 +24,7 @@ SUPPLIERS = ("sup_andalas", "sup_borneo", "sup_celebes", "sup_dempo", "sup_merap
 READING_ORDER = ["themoment", "created_at", "reading_id"]
 TEN_MINUTES = 600
 CHART_DEPTH = 100
+LATE_DAYS = 7
 # Factor that turns a balance into the reporting unit: (operation, factor) per currency.
 CURRENCY_FACTORS = {"IDR": ("divide", 2041), "MYR": ("multiply", "7.7"), "SGD": ("divide", 2), "USD": ("multiply", 1)}
 
@@ -145,7 +148,14 @@ def balance_depletion_forecast(balance_reading: DataFrame) -> DataFrame:
 
 def supplier_daily_snapshot(spark: SparkSession, balance_reading: DataFrame, table_path: str,
                             as_of="2024-07-01") -> DataFrame:
-    """Store each account's balance of each completed day once; stored days are never rewritten."""
+    """Store each account's balance of each completed day once; stored days are never rewritten.
+
+    Readings may be stored ``LATE_DAYS`` late: only so many days before the last stored one are read again.
+    """
+    stored = read_stored(spark, table_path)
+    last = max_value(stored, "day") if stored is not None else None
+    if last is not None:
+        balance_reading = balance_reading.where(F.col("themoment") >= midnight(last - dt.timedelta(days=LATE_DAYS)))
     days = (day_balances(balance_reading.where(F.col("themoment") < midnight(as_of)))
             .select("account_id", "supplier", "day",
                     F.concat_ws(",", "supplier", F.col("account_id").cast("string"),

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.core import as_date
+from lendscope.operators.core import as_date, midnight
 from lendscope.operators.stores import read_stored, replace_value
 from lendscope.plans.balance import balance_runway_alert, supplier_daily_snapshot
 from lendscope.plans.cashflow import cumulative_totals_incremental
@@ -33,7 +33,10 @@ def daily_close(spark: SparkSession, tables: Tables, store_root: str, as_of="202
                                   paths["cumulative_totals"], as_of)
     dpd_daily_append(spark, tables.bill_sub, paths["dpd_history"], as_of)
     supplier_daily_snapshot(spark, tables.balance_reading, paths["supplier_day_balance"], as_of)
-    alerts = balance_runway_alert(tables.balance_reading).where(F.col("day") == F.lit(day))
+    # An alert compares a day with the one before it, so two days of readings are enough.
+    two_days = ((F.col("themoment") >= midnight(day - dt.timedelta(days=1)))
+                & (F.col("themoment") < midnight(day + dt.timedelta(days=1))))
+    alerts = balance_runway_alert(tables.balance_reading.where(two_days)).where(F.col("day") == F.lit(day))
     replace_value(alerts, paths["runway_alert"], "alert_day", day)
     day_cols = {"cumulative_totals": "day", "dpd_history": "created_at",
                 "supplier_day_balance": "day", "runway_alert": "day"}

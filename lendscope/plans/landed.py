@@ -9,6 +9,7 @@ Everything stays in built-in expressions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -193,23 +194,34 @@ def upload_preview(landed_line: DataFrame) -> DataFrame:
                .orderBy("file_name", "line_no")
 
 
-def recipients_prepared(landed_line: DataFrame) -> DataFrame:
-    """Valid recipients with normalised phones; repeats of (phone, content) in a file keep the first line."""
-    ok = recipient_lines(landed_line).where(F.col("reason").isNull())
+def accepted_recipients(lines: DataFrame) -> DataFrame:
+    """Valid recipients of parsed ``lines``; repeats of (phone, content) in a file keep the first line."""
+    ok = lines.where(F.col("reason").isNull())
     first = earliest_per_key(ok.select("file_name", "phone", "content", "line_no"),
                              ["file_name", "phone", "content"], ["line_no"])
     return first.select("file_name", "line_no", "phone", "content")
 
 
+def rejected_recipients(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def recipients_prepared(landed_line: DataFrame) -> DataFrame:
+    """Valid recipients with normalised phones."""
+    return accepted_recipients(recipient_lines(landed_line))
+
+
 def recipients_rejected(landed_line: DataFrame) -> DataFrame:
-    return (recipient_lines(landed_line).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "line", "reason"))
+    """Lines that break a rule, with the first one they break."""
+    return rejected_recipients(recipient_lines(landed_line))
 
 
 def prepare_recipients(landed_line: DataFrame, prepared_path: str, rejected_path: str) -> DataFrame:
-    """Write prepared recipients and rejected lines to two outputs; return the prepared rows."""
-    recipients_prepared(landed_line).write.mode("overwrite").parquet(prepared_path)
-    recipients_rejected(landed_line).write.mode("overwrite").parquet(rejected_path)
+    """Write prepared recipients and rejected lines to two outputs from one parse; return the prepared rows."""
+    lines = recipient_lines(landed_line).persist(StorageLevel.DISK_ONLY)
+    accepted_recipients(lines).write.mode("overwrite").parquet(prepared_path)
+    rejected_recipients(lines).write.mode("overwrite").parquet(rejected_path)
+    lines.unpersist()
     return landed_line.sparkSession.read.parquet(prepared_path)
 
 

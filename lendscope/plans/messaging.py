@@ -119,19 +119,16 @@ def message_reach_approx(log: DataFrame, relative_error: float = 0.01) -> DataFr
 def message_delivery_funnel(log: DataFrame, reports: DataFrame) -> DataFrame:
     """Per operator and send day: sent, accepted, reported back and delivered messages.
 
-    ``reports`` may hold repeats: they are reduced to one row per msgid.  Only
-    messages with an id meet them, so those without one never share a join key.
+    ``reports`` may hold repeats: they are reduced to one row per msgid.
+    Messages without an id get a key of their own that meets no report, so they
+    never share a join key.
     """
     per_msg = reports.groupBy("msgid").agg(F.max(F.col("status") == DELIVERED).alias("_delivered"))
-    sends = with_reply(log.select("op_id", "created_at", "statu")).withColumn("day", utc_day("created_at"))
-    none = F.lit(0).cast("bigint")
-    sent = sends.groupBy("op_id", "day").agg(F.count(F.lit(1)).alias("sent"), F.count_if("accepted").alias("accepted"))
-    known = sends.where(F.col("msg_id").isNotNull()).select("op_id", "day", "msg_id")
-    found = known.join(per_msg, known["msg_id"] == per_msg["msgid"]).groupBy("op_id", "day").agg(
-        F.count(F.lit(1)).alias("reported"), F.count_if("_delivered").alias("delivered"))
-    both = (sent.withColumns({"reported": none, "delivered": none})
-                .unionByName(found.withColumns({"sent": none, "accepted": none})))
-    agg = both.groupBy("op_id", "day").agg(*[F.sum(c).alias(c) for c in ("sent", "accepted", "reported", "delivered")])
+    sends = (with_reply(log.select("id", "op_id", "created_at", "statu")).withColumn("day", utc_day("created_at"))
+             .withColumn("_key", F.coalesce("msg_id", F.concat(F.lit("no report for "), F.col("id").cast("string")))))
+    agg = sends.join(per_msg, F.col("_key") == F.col("msgid"), "left").groupBy("op_id", "day").agg(
+        F.count(F.lit(1)).alias("sent"), F.count_if("accepted").alias("accepted"),
+        F.count("msgid").alias("reported"), F.count_if("_delivered").alias("delivered"))
     rate = F.when(F.col("accepted") == 0, F.lit(0.0)).otherwise(
         F.col("delivered").cast("double") / F.col("accepted").cast("double"))
     return agg.withColumn("delivery_rate", rate).orderBy("op_id", "day")
@@ -241,8 +238,8 @@ def delivery_latency(log: DataFrame, reports: DataFrame, accuracy: int = 10000)
     """
     delivered = (reports.where((F.col("status") == DELIVERED) & F.col("report_time").isNotNull())
                         .groupBy("msgid")
-                        .agg(F.min("report_time").alias("delivered_at"),
-                             F.min_by("operator", "report_time").alias("operator")))
+                        .agg(F.min(F.struct("report_time", "operator")).alias("_first"))
+                        .select("msgid", F.col("_first.report_time").alias("delivered_at"), "_first.operator"))
     sends = with_reply(log.select("created_at", "statu")).where(F.col("msg_id").isNotNull())
     joined = sends.join(delivered, sends["msg_id"] == delivered["msgid"], "inner")
     minutes = (F.unix_seconds("delivered_at") - F.unix_seconds("created_at")) / F.lit(60.0)
@@ -255,4 +252,4 @@ def delivery_latency(log: DataFrame, reports: DataFrame, accuracy: int = 10000)
 
 def run_delivery_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return delivery_latency(t.sendmessage_log, delivery_reports(t.landed_line))
+    return delivery_latency(t.sendmessage_log, report_rows(t.landed_line))

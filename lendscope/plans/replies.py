@@ -31,6 +31,8 @@ def attribute_replies(log: DataFrame, replies: DataFrame) -> DataFrame:
     asks = (replies.where(F.col("mobile").isNotNull() & F.col("mo_time").isNotNull())
                    .select(F.col("mobile").alias("phone"), F.col("mo_time").alias("t"), "file_name", "line_no",
                            "element_no", "msg"))
+    # Few phones reply, so most messages are left out before anything is sorted.
+    sends = sends.join(asks.select("phone").distinct(), "phone", "left_semi")
     send_struct = F.struct(F.col("t").alias("sent_at"), "op_id", "send_id")
     send_type = sends.select(send_struct.alias("s")).schema["s"].dataType
     # level 1: the last send of each (phone, hour), carried forward over the phone's hour rows

@@ -3,8 +3,7 @@
 Features use only facts known when the loan was paid out: the account's
 channel, app, credit limit and frozen flag, whether an identity record
 existed, the user's applications, loans and late instalments on earlier
-days, and the loan's principal, interest rate, product and number of
-instalments.  Counts of earlier activity come from per-(user, day)
+days, and the loan's principal, product and number of instalments.  Counts of earlier activity come from per-(user, day)
 pre-aggregates and a running sum over those day rows, so a user with very
 many applications never forms one large group of raw rows.  The model is
 Spark ML logistic regression.
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import app_label, clean_label, utc_day
 from lendscope.operators.core import current_state
+from lendscope.session import checkpoint_root
 from lendscope.sources.tables import Tables
 
 TRAIN_BEFORE = "2024-03-01"
@@ -93,7 +93,9 @@ def overdue_risk_score(bill: DataFrame, bill_sub: DataFrame, application: DataFr
                        user_identity: DataFrame, train_before=TRAIN_BEFORE, score_from=SCORE_FROM,
                        score_to=SCORE_TO) -> DataFrame:
     """Probability of going overdue for loans created in [score_from, score_to)."""
-    feats = loan_features(bill, bill_sub, application, user_account, user_identity)
+    checkpoint_root(bill.sparkSession)
+    # Every stage of the fit reads the features, so their joins run once.
+    feats = loan_features(bill, bill_sub, application, user_account, user_identity).checkpoint()
     train = feats.where((F.col("created_at") < F.lit(train_before).cast("timestamp")) & F.col("label").isNotNull())
     score = feats.where((F.col("created_at") >= F.lit(score_from).cast("timestamp"))
                         & (F.col("created_at") < F.lit(score_to).cast("timestamp")))

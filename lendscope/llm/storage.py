@@ -16,18 +16,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a table is written: shuffle files go at the job's end, not when the driver next collects garbage,
+#: and Python workers get few rows at a time, since whole texts may be long.
+_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 @contextlib.contextmanager
-def _without_shuffle_leftovers(spark: SparkSession) -> Iterator[None]:
-    """Jobs run inside remove their shuffle files at their end, not when the driver next collects garbage."""
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
+def _writing(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _WRITING}
+    for key, value in _WRITING.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -37,7 +41,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and values that depend on how tasks were numbered stay as written.
     """
     path = new_folder(df.sparkSession, name)
-    with _without_shuffle_leftovers(df.sparkSession):
+    with _writing(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -27,12 +27,14 @@ _WORDS_A_TEXT, _TEXTS_A_CALL = 64, 512
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of ``batch`` with about ``size`` bytes of text each (one row at least)."""
+    """Consecutive parts of ``batch`` with about ``size`` bytes of text each (one row at least); a small rest joins the last."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
         end = max(int(np.searchsorted(ends, before + size, side="right")), at + 1)
+        if ends[-1] - before <= 3 * size // 2:
+            end = batch.num_rows
         yield batch.slice(at, end - at)
         at = end
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_ID = 0
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 1_000_000
 _WORDS_A_TEXT, _TEXTS_A_CALL = 64, 512
 
@@ -37,12 +37,16 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
             end = batch.num_rows
         yield batch.slice(at, end - at)
         at = end
+        # Arrow keeps freed memory for itself; executors need it for other workers and for Spark.
+        pa.default_memory_pool().release_unused()
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... of every range, one range after the other."""
     first = np.cumsum(counts) - counts
-    return np.repeat(starts - first, counts) + np.arange(int(counts.sum()))
+    places = np.repeat(starts - first, counts)
+    places += np.arange(len(places))
+    return places
 
 
 class TextEncoder:

@@ -3,7 +3,7 @@ vintage curves, principal quantiles and the first-loan flag audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import amount_due, id_time, late_charge, month_start, total_due
@@ -112,14 +112,14 @@ def amount_due_as_written(bill_sub: DataFrame) -> DataFrame:
                       total_due().cast("decimal(38,2)").alias("total_due"))
 
 
-def amount_due_accrued(bill_sub: DataFrame, as_of="2024-07-01 00:00:00") -> DataFrame:
-    """Amount owed at ``as_of`` with interest charged once the instalment's period started.
+def accrued_due(as_of) -> tuple[Column, Column]:
+    """Interest charged and amount owed at ``as_of`` of an instalment in current state.
 
-    Period start = origin_due_at minus (whole days from created_at to
-    origin_due_at) / stage count, fractional days counted exactly.
+    Interest is charged once the instalment's period started.  Period start =
+    origin_due_at minus (whole days from created_at to origin_due_at) / stage
+    count, fractional days counted exactly.
     """
     at = F.unix_micros(F.lit(as_of).cast("timestamp"))
-    cur = current_state(bill_sub.select(*BILL_SUB_COLUMNS))
     day_micros = F.lit(86_400_000_000)
     origin = F.unix_micros("origin_due_at")
     whole_days = F.call_function("div", origin - F.unix_micros("created_at"), day_micros)
@@ -131,9 +131,14 @@ def amount_due_accrued(bill_sub: DataFrame, as_of="2024-07-01 00:00:00") -> Data
                 .otherwise(F.lit(0)))
     due = (F.col("principal") + accrued + late_charge()
            - F.col("principal_paid") - F.col("late_fee_paid") - F.col("interest_paid"))
-    return cur.select("id", "bill_id", "user_id",
-                      accrued.cast("decimal(18,2)").alias("accrued_interest"),
-                      due.cast("decimal(38,2)").alias("amount_due"))
+    return accrued.cast("decimal(18,2)"), due.cast("decimal(38,2)")
+
+
+def amount_due_accrued(bill_sub: DataFrame, as_of="2024-07-01 00:00:00") -> DataFrame:
+    """Amount owed at ``as_of`` with interest charged once the instalment's period started."""
+    accrued, due = accrued_due(as_of)
+    return current_state(bill_sub.select(*BILL_SUB_COLUMNS)).select(
+        "id", "bill_id", "user_id", accrued.alias("accrued_interest"), due.alias("amount_due"))
 
 
 def run_amount_due(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,11 +80,15 @@ def run_reply_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return reply_attribution(t.sendmessage_log, inbound_replies(t.landed_line))
 
 
+def stop_replies(replies: DataFrame) -> DataFrame:
+    """Replies by which a phone asks for no more messages."""
+    # A phone of zeros only has no digits left before its prefix, so it names nobody.
+    return replies.where(F.col("msg").rlike(r"(?i)^\s*(stop|berhenti)\s*$") & (F.col("mobile") != "62"))
+
+
 def inbound_optout(log: DataFrame, replies: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per operator, month and account: the phone that asked to stop after a message, and when it first did."""
-    # A phone of zeros only has no digits left before its prefix, so it names nobody.
-    asks = replies.where(F.col("msg").rlike(r"(?i)^\s*(stop|berhenti)\s*$") & (F.col("mobile") != "62"))
-    stops = (attribute_replies(log, asks).where(F.col("op_id").isNotNull())
+    stops = (attribute_replies(log, stop_replies(replies)).where(F.col("op_id").isNotNull())
              .groupBy("op_id", month_start("replied_at").alias("month"), "phone")
              .agg(F.min("replied_at").alias("first_stop_at")))
     owners = accounts.select(F.col("id").alias("user_id"), normalise_phone("mobile_no").alias("phone"))

@@ -88,7 +88,7 @@ def test_reach_of_any_period_from_stored_days(spark, request, scratch, folder):
     reach.update_summaries(spark, log, scratch + "/days", "2023-12-10")
     for _ in range(2):  # a repeated run adds no day twice
         days = reach.update_summaries(spark, log, scratch + "/days", "2024-03-01")
-    for start, end in [("2023-09-01", "2024-03-01"), ("2023-12-05", "2023-12-20")]:
+    for start, end in [("2023-09-01", "2024-03-01"), ("2023-12-20", "2024-03-01")]:
         sends = log.where((F.col("created_at") >= start) & (F.col("created_at") < end))
         phones = sends.select("op_id", normalise_phone("phone_number").alias("phone")).where("phone != '62'")
         want = {r.op_id: (r.n, r.d) for r in phones.rollup("op_id").agg(F.count("*").alias("n"), F.countDistinct("phone").alias("d")).collect()}

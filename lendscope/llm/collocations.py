@@ -8,7 +8,9 @@ frequent if both of its units are, so other places in the texts are left out.
 Tasks count pairs of units by direct address.  The most frequent units are
 numbered by rank, and the square of their pairs is cut into tiles: a tile that
 holds many of a task's pairs is counted into a dense table, all other pairs are
-sorted and counted in runs.  Spark adds up the tasks' counts.
+sorted and counted in runs.  Spark adds up the tasks' counts.  Most rows of that
+shuffle are pairs of ranked units: they travel as their place in the square, as
+two hashes do not compress.
 
 Units are known to the tasks by 64-bit hashes.  What each task gets is bounded:
 the ranks of the most frequent units and a bit table of all frequent ones.
@@ -36,7 +38,7 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 #: Units with a rank of their own, and the side of a tile of their pairs.
-RANKED, SIDE = 4096, 512
+RANKED, SIDE = 65_536, 512
 #: A tile is dense if it has a pair for every so many cells.
 CELLS_A_PAIR = 8
 #: The bit table of frequent units has 2 ** FILTER_BITS bits.
@@ -142,9 +144,23 @@ class Units:
         place = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         return np.where(self.ids[place] == ids, self.ranks[place], -1)
 
+    def numbered(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of ranked units as (place in the square, 0); others keep their ids, which are never 0."""
+        a, b = self.rank(left), self.rank(right)
+        ranked = (a >= 0) & (b >= 0)
+        return np.where(ranked, a * RANKED + b, left), np.where(ranked, 0, right)
+
+    def named(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pairs that ``numbered`` made."""
+        left, right = a.copy(), b.copy()
+        ranked = b == 0
+        by_rank = self.ids[np.argsort(self.ranks)]
+        left[ranked], right[ranked] = by_rank[a[ranked] // RANKED], by_rank[a[ranked] % RANKED]
+        return left, right
+
 
 def _units(phrases: DataFrame) -> Units:
-    ranked = np.array([r.id for r in phrases.orderBy(F.desc("n"), "id").limit(RANKED).select("id").collect()], np.int64)
+    ranked = phrases.orderBy(F.desc("n"), "id").limit(RANKED).select("id").toArrow()["id"].to_numpy()
     order = np.argsort(ranked)
     place = F.shiftrightunsigned("id", 64 - FILTER_BITS)
     # At most 2 ** FILTER_BITS / 64 rows, however many phrases there are.
@@ -172,7 +188,9 @@ def count_pairs(left: np.ndarray, right: np.ndarray, units: Units) -> tuple[np.n
         cells = np.flatnonzero(table)
         found.append((by_rank[t // tiles * SIDE + cells // SIDE], by_rank[t % tiles * SIDE + cells % SIDE], table[cells]))
     sparse = ~dense[tile]
-    left, right = left[sparse], right[sparse]
+    places, counts = np.unique((a * RANKED + b)[sparse & ranked], return_counts=True)
+    found.append((by_rank[places // RANKED], by_rank[places % RANKED], counts))
+    left, right = left[~ranked], right[~ranked]
     order = np.lexsort((right, left))
     left, right = left[order], right[order]
     starts = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])))[:len(left)]
@@ -181,13 +199,14 @@ def count_pairs(left: np.ndarray, right: np.ndarray, units: Units) -> tuple[np.n
 
 
 def _count_phrases(length: int, shared):
-    """(a, b, n): how often two frequent phrases of ``length - 1`` words follow each other one word apart."""
+    """(a, b, n): how often two frequent phrases of ``length - 1`` words, as ``numbered``, follow each other one word apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, known = shared.value, {}
         pairs, held = [], 0
 
         def flush() -> pa.RecordBatch:
-            a, b, n = count_pairs(*(np.concatenate(side) for side in zip(*pairs)), units)
+            left, right, n = count_pairs(*(np.concatenate(side) for side in zip(*pairs)), units)
+            a, b = units.numbered(left, right)
             return pa.record_batch({"a": pa.array(a), "b": pa.array(b), "n": pa.array(n.astype(np.int64))})
 
         for lang, texts in _texts(batches):
@@ -212,10 +231,13 @@ def _count_phrases(length: int, shared):
     return run
 
 
-def _name_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = joined(batch["a"].to_numpy(), batch["b"].to_numpy())
-        yield pa.record_batch({"id": pa.array(ids), **{c: batch[c] for c in ("a", "b", "n")}})
+def _name_pairs(shared):
+    """(id, a, b, n): the ids of a phrase and of its two units."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = shared.value.named(batch["a"].to_numpy(), batch["b"].to_numpy())
+            yield pa.record_batch({"id": pa.array(joined(a, b)), "a": pa.array(a), "b": pa.array(b), "n": batch["n"]})
+    return run
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -241,7 +263,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
                       .groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
         first = last.select("lang", F.col("id").alias("a"), F.col("phrase").alias("before"))
         second = last.select(F.col("id").alias("b"), F.substring_index("phrase", " ", -1).alias("word"))
-        named = pairs.mapInArrow(_name_pairs, "id long, a long, b long, n long").join(first, "a").join(second, "b")
+        named = pairs.mapInArrow(_name_pairs(shared), "id long, a long, b long, n long").join(first, "a").join(second, "b")
         last = stored(named.select("lang", F.concat_ws(" ", "before", "word").alias("phrase"), "id", "n"), "phrases")
         levels.append(last.select("lang", "phrase", F.lit(length).alias("words"), "n"))
     phrases = levels[0]

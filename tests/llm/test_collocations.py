@@ -70,3 +70,19 @@ def test_dense_and_sparse_tiles_count_alike(monkeypatch, cells_a_pair):
     left, right = ids[(1500 * rng.random((2, 50_000)) ** 3).astype(int)]
     got = {(a, b): n for a, b, n in zip(*(c.tolist() for c in collocations.count_pairs(left, right, units)))}
     assert got == Counter(zip(left.tolist(), right.tolist()))
+
+
+def test_pairs_of_ranked_units_travel_as_one_number():
+    ids = np.array([-9, -4, 3, 8])
+    units = collocations.Units(ids, np.array([2, 0, 3, 1]), np.zeros(1, np.uint64))
+    left, right = np.array([-4, 8, 3, 5, 5]), np.array([-9, 8, 6, -4, 7])
+    a, b = units.numbered(left, right)
+    assert a.tolist() == [2, collocations.RANKED + 1, 3, 5, 5] and b.tolist() == [0, 0, 6, -4, 7]
+    assert [side.tolist() for side in units.named(a, b)] == [left.tolist(), right.tolist()]
+
+
+@pytest.mark.parametrize("ranked", [1, 4])
+def test_units_without_a_rank_count_too(spark, monkeypatch, ranked):
+    monkeypatch.setattr(collocations, "RANKED", ranked)
+    docs = [(t, [None, "en"][k % 2]) for k, t in enumerate(texts(4, 40))] + [(None, "en"), ("", None)]
+    assert found(spark, docs, 5) == plain(docs, 5, 5, 2000)

campaign_conversion: deal out reached accounts once, keep two rows per application instead of eight

Symptom: 142 MB were shuffled for 50 MB of tables read.
Evidence: reached accounts crossed the network twice, first to merge repeats and then to meet their applications (26 MB each), and every application or loan was copied to the eight send days it may answer (30 MB).
Fix: only accounts stored under several phones are merged, after the join; applications and loans are reduced to the last in a message's seven-day period and the first in the next, which decide whether one falls within seven days.
Effect: at 1 GB of input CPU 326 -> 306 s, shuffle 1.23 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1346 -> 952 s, shuffle 9.81 -> 6.40 GB, spill 1.39 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1019 -> 336 MB; with hot keys, at 1 GB of input CPU 317 -> 296 s, shuffle 1.09 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -3,7 +3,7 @@ decoding, reach estimates, delivery funnel and campaign conversion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import id_time, month_start, normalise_phone, utc_day
@@ -134,6 +134,11 @@ def message_delivery_funnel(log: DataFrame, reports: DataFrame) -> DataFrame:
     return agg.withColumn("delivery_rate", rate).orderBy("op_id", "day")
 
 
+def _period(day) -> F.Column:
+    """Number of the ``CONVERSION_DAYS`` days that a day falls into."""
+    return F.floor(F.unix_date(day) / F.lit(CONVERSION_DAYS))
+
+
 def campaign_conversion(log: DataFrame, user_account: DataFrame, application: DataFrame,
                         bill: DataFrame) -> DataFrame:
     """Messaged account holders who applied for or received a loan within 7 days of a message.
@@ -142,9 +147,12 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
     first and last send time, so a number messaged very often (the seed
     number) is one row per operator and day before any join.  For one such
     group the union of the windows (t, t + 7 days] is (first, last + 7 days].
-    Applications and loans, which are far fewer than messages, are spread
-    over the send days whose window they may fall into and reduced to one row
-    per account and send day, so one equi-join without any copying remains.
+    Time is cut into periods as long as a window, so a window ends in the
+    period after its messages.  It reaches to the end of their own period and
+    back to the start of the next, so the last application in the one and the
+    first in the other tell whether there is any inside; likewise for loans.
+    Only an account stored under several phones can be reached twice by one
+    operator on one day, so only those are grouped by account to count once.
     """
     counts = log.groupBy("op_id", utc_day("created_at").alias("day")).agg(F.count(F.lit(1)).alias("messages"))
     per_phone = (log.select("op_id", utc_day("created_at").alias("day"), "created_at",
@@ -152,36 +160,37 @@ def campaign_conversion(log: DataFrame, user_account: DataFrame, application: Da
                     .where(F.col("phone").isNotNull())
                     .groupBy("op_id", "day", "phone")
                     .agg(F.min("created_at").alias("t_first"), F.max("created_at").alias("t_last")))
-    accounts = user_account.select(F.col("id").alias("user_id"), normalise_phone("mobile_no").alias("phone"))
-    reached = (per_phone.join(accounts.where(F.col("phone").isNotNull()), "phone", "inner")
-                        .groupBy("op_id", "day", "user_id")
-                        .agg(F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last")))
+    same_user = Window.partitionBy("user_id")
+    accounts = (user_account.select(F.col("id").alias("user_id"), normalise_phone("mobile_no").alias("phone"))
+                            .where(F.col("phone").isNotNull())
+                            .withColumn("several", F.min("phone").over(same_user) != F.max("phone").over(same_user))
+                            .distinct())
+    reached = per_phone.join(accounts, "phone", "inner").drop("phone")
     facts = (application.select("user_id", "created_at", F.lit("applied").alias("kind"))
              .unionByName(bill.select("user_id", "created_at", F.lit("funded").alias("kind")))
-             .groupBy("user_id", "kind", utc_day("created_at").alias("fact_day"))
-             .agg(F.min("created_at").alias("f_first"), F.max("created_at").alias("f_last")))
-    spread = (facts.withColumn("_later", F.explode(F.sequence(F.lit(0), F.lit(CONVERSION_DAYS))))
-                   .withColumn("day", F.date_sub("fact_day", F.col("_later"))))
+             .withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1))))
+             .withColumn("period", _period(utc_day("created_at")) - F.col("_later")))
 
     def times(kind: str) -> list:
         of_kind = F.col("kind") == kind
-        inside = (F.col("_later") > 0) & (F.col("_later") < CONVERSION_DAYS)
-        return [F.max(F.when(of_kind & (F.col("_later") == 0), F.col("f_last"))).alias(f"{kind}_same_day"),
-                F.max(of_kind & inside).alias(f"{kind}_inside"),
-                F.min(F.when(of_kind & (F.col("_later") == CONVERSION_DAYS), F.col("f_first"))).alias(f"{kind}_last_day")]
+        return [F.max(F.when(of_kind & (F.col("_later") == 0), F.col("created_at"))).alias(f"{kind}_last"),
+                F.min(F.when(of_kind & (F.col("_later") == 1), F.col("created_at"))).alias(f"{kind}_next")]
 
     def hit(kind: str) -> F.Column:
         window_end = F.col("t_last") + F.expr(f"INTERVAL {CONVERSION_DAYS} DAYS")
-        return (F.coalesce(F.col(f"{kind}_same_day") > F.col("t_first"), F.lit(False))
-                | F.coalesce(f"{kind}_inside", F.lit(False))
-                | F.coalesce(F.col(f"{kind}_last_day") <= window_end, F.lit(False)))
-
-    per_day = spread.groupBy("user_id", "day").agg(*times("applied"), *times("funded"))
-    per_user = (reached.join(per_day, ["user_id", "day"], "left")
-                       .select("op_id", "day", hit("applied").alias("_applied"), hit("funded").alias("_funded")))
-    converted = per_user.groupBy("op_id", "day").agg(
-        F.count(F.lit(1)).alias("reached_users"),
-        F.count_if("_applied").alias("applied_users"), F.count_if("_funded").alias("funded_users"))
+        return (F.coalesce(F.col(f"{kind}_last") > F.col("t_first"), F.lit(False))
+                | F.coalesce(F.col(f"{kind}_next") <= window_end, F.lit(False)))
+
+    def users(c: str) -> F.Column:
+        return F.sum(F.when(F.col("several"), F.least(F.col(c), F.lit(1))).otherwise(F.col(c))).alias(c)
+
+    per_period = facts.groupBy(F.col("user_id").alias("borrower"), "period").agg(*times("applied"), *times("funded"))
+    in_period = (F.col("user_id") == F.col("borrower")) & (_period("day") == F.col("period"))
+    converted = (reached.join(per_period, in_period, "left")
+                        .groupBy("op_id", "day", "several", F.when(F.col("several"), F.col("user_id")).alias("_user"))
+                        .agg(F.count(F.lit(1)).alias("reached_users"), F.count_if(hit("applied")).alias("applied_users"),
+                             F.count_if(hit("funded")).alias("funded_users"))
+                        .groupBy("op_id", "day").agg(users("reached_users"), users("applied_users"), users("funded_users")))
     out = counts.join(converted, ["op_id", "day"], "left")
     return out.select("op_id", "day", F.col("messages").cast("bigint"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)

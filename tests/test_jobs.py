@@ -3,8 +3,11 @@ round trips or held-out accuracy; plus laws that must hold for every job."""
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import math
 import os
+import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -47,6 +50,38 @@ def test_reach_estimate_within_five_percent(spark, request, folder):
         assert abs(r.reach_estimate - r.exact) <= 0.05 * r.exact
 
 
+def test_conversion_counts_accounts_with_odd_rows_like_brute_force(spark):
+    # messages, accounts, applications and loans are made up for the test
+    rng, start = random.Random(5), dt.datetime(1969, 12, 20)
+    phones = {"0811": "62811", "+62 811": "62811", "0812": "62812", "0813": "62813", "0814": "62814", "none": None, None: None}
+    accounts = [(u, rng.choice(["0811", "0812", "0813"])) for u in range(12)]
+    accounts += [(1, "0812"), (1, "0813"), (2, accounts[2][1]), (3, None), (20, "none"), (None, "0811"), (None, "0813")]
+
+    def moment():
+        return start + dt.timedelta(hours=6 * rng.randrange(4 * 40))
+
+    log = [(rng.randrange(3), rng.choice([*phones]), moment()) for _ in range(150)] + [(1, "0811", None), (None, "0812", start)]
+    log += log[:20]
+    facts = [[(rng.choice([*range(12), None]), moment()) for _ in range(n)] + [(1, None), (None, None)] for n in (30, 15)]
+    expected = collections.defaultdict(lambda: [0, set(), set(), set()])
+    for op, phone, t in log:
+        if op is None or t is None:
+            continue
+        row = expected[op, t.date()]
+        row[0] += 1
+        users = {u for u, own in accounts if phones[phone] and phones[own] == phones[phone]}
+        row[1] |= users
+        for hit, rows in zip(row[2:], facts):
+            hit |= {u for u, at in rows if u is not None and u in users and at and t < at <= t + dt.timedelta(days=7)}
+    frames = [spark.createDataFrame(log, "op_id bigint, phone_number string, created_at timestamp"),
+              spark.createDataFrame(accounts, "id bigint, mobile_no string"),
+              *(spark.createDataFrame(rows, "user_id bigint, created_at timestamp") for rows in facts)]
+    got = messaging.campaign_conversion(*frames).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got if None not in tuple(r)[:2]} == {
+        key: (row[0], *map(len, row[1:])) for key, row in expected.items()}
+    assert sorted((r.op_id or 0, r.messages, r.reached_users) for r in got if None in tuple(r)[:2]) == [(0, 1, 0), (1, 1, 0)]
+
+
 def _union_find_clusters(edges):
     parent = {}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
@@ -78,3 +79,10 @@ def test_landed_lines_are_validated_in_one_scan(spark, sf):
     from lendscope.sources.tables import Tables
     plan = plan_text(landed.landed_line_validation(Tables(spark, sf).landed_line))
     assert plan.count("/landed_line.parquet]") == 1
+
+
+def test_conversion_deals_out_reached_accounts_once(spark, sf):
+    from lendscope.plans import messaging
+    plan = plan_text(messaging.run_campaign_conversion(spark, sf))
+    keys = re.findall(r"hashpartitioning\((.*), \d+\), ENSURE_REQUIREMENTS", plan)
+    assert keys and not [k for k in keys if "op_id" in k and "user_id" in k]
